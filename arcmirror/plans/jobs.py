@@ -9,9 +9,11 @@ the operators document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import inventory as inv
-from ..operators import links, manifest, planning, roots, snapshots
+from ..operators import links, logs, manifest, planning, roots, snapshots
+from ..session import new_run_dir
 from ..sources.tables import distinct_listing, read_table
 
 
@@ -124,3 +126,34 @@ def mirror_progress_by_directory_job(spark: SparkSession, tables_dir: str) -> Da
 
 def distinct_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_listing(read_table(spark, tables_dir, "mirror_listing"))
+
+
+# --- Mirror logs ----------------------------------------------------------------
+
+def _parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.parse_mirror_log(read_table(spark, tables_dir, "mirror_log"))
+
+
+def parse_mirror_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the logs, store records and quarantine once as an audit table
+    partitioned by kind, and return the stored records."""
+    out = f"{new_run_dir(spark, 'mirror-log-audit')}/audit"
+    _parsed_log(spark, tables_dir).write.partitionBy("kind").parquet(out)
+    return spark.read.parquet(out).where(F.col("kind") == "record").select(*logs.RECORD_COLUMNS)
+
+
+def log_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_run_summary(_parsed_log(spark, tables_dir))
+
+
+def log_failure_by_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_failure_by_url(logs.records_of(_parsed_log(spark, tables_dir)))
+
+
+def log_path_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.log_path_history(logs.records_of(_parsed_log(spark, tables_dir)))
+
+
+def lost_downloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.lost_downloads(logs.records_of(_parsed_log(spark, tables_dir)),
+                               read_table(spark, tables_dir, "mirror_listing"))
