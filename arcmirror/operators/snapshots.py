@@ -32,10 +32,10 @@ def _latest(pages: DataFrame, fields: list[str]) -> DataFrame:
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The latest stored fetch of every URL, whatever its outcome.
 
-    Columns: url, page_id, fetched_at, http_status, html.  This is what a host
-    replaying the crawl store answers for the URL.
+    Columns: url, page_id, fetched_at, http_status, html, fetch_error.  This
+    is what a host replaying the crawl store answers for the URL.
     """
-    return _latest(pages, ["page_id", "fetched_at", "http_status", "html"])
+    return _latest(pages, ["page_id", "fetched_at", "http_status", "html", "fetch_error"])
 
 
 def latest_good_pages(pages: DataFrame) -> DataFrame:

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import inventory as inv
-from ..operators import links, logs, manifest, planning, roots, snapshots
+from ..operators import ledger as ledger_ops
+from ..operators import links, logs, manifest, planning, roots, snapshots, transfer
+from ..operators.fetch import fetch_pages
 from ..session import new_run_dir
+from ..sources.openers import ReplayFiles, ReplayPages
+from ..sources.storage import Storage
 from ..sources.tables import distinct_listing, read_table
+from . import mirror
+from .crawl import crawl_manifest
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -157,3 +163,86 @@ def log_path_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_downloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.lost_downloads(logs.records_of(_parsed_log(spark, tables_dir)),
                                read_table(spark, tables_dir, "mirror_listing"))
+
+
+# --- Fetching, transferring and mirroring ---------------------------------------
+# These jobs replay the stored crawl (index_pages) and the hosted files
+# (served_files) as the network, and write into a fresh mirror folder under
+# the run folder; the storage listing stands for what the mirror held before.
+
+def _replay(spark: SparkSession, tables_dir: str, label: str):
+    state = new_run_dir(spark, label)
+    pages, served = _tables(spark, tables_dir, "index_pages", "served_files")
+    return state, ReplayPages(pages), ReplayFiles(served), Storage(mount=f"{state}/mirror")
+
+
+def fetch_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, page_host, _, _ = _replay(spark, tables_dir, "fetch-pages")
+    urls = read_table(spark, tables_dir, "index_pages").select("url")
+    return fetch_pages(urls, page_host, f"{state}/pages", num_workers=8, timeout=10, retries=3)
+
+
+def crawl_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, page_host, _, _ = _replay(spark, tables_dir, "crawl")
+    return crawl_manifest(read_table(spark, tables_dir, "archive_roots"), page_host, state)
+
+
+def _pending_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, p, listing = _tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing")
+    return planning.pending_transfers(planning.planned_tasks(r, p), inv.scan_inventory(listing, r))
+
+
+def transfer_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, _, file_host, storage = _replay(spark, tables_dir, "transfer-files")
+    return transfer.transfer_files(_pending_with_settings(spark, tables_dir), file_host, storage,
+                                   f"{state}/ledger")
+
+
+def transfer_with_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, _, file_host, storage = _replay(spark, tables_dir, "transfer-retry")
+    return transfer.transfer_with_retry(_pending_with_settings(spark, tables_dir), file_host, storage,
+                                        f"{state}/ledger", retry_delay=2.0)
+
+
+def _mirror_run(spark: SparkSession, tables_dir: str, label: str, **kw) -> tuple[DataFrame, tuple]:
+    state, page_host, file_host, storage = _replay(spark, tables_dir, label)
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    ledger = mirror.mirror_archive(r, page_host, file_host, storage, state, listing=listing, **kw)
+    return ledger, (state, file_host, storage, r)
+
+
+def mirror_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _mirror_run(spark, tables_dir, "mirror", max_files=None, retry_delay=2.0)[0]
+
+
+def mirror_single_root_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirror the first registered root (smallest root_id) with the fixed cap of four."""
+    state, page_host, file_host, storage = _replay(spark, tables_dir, "mirror-one")
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    first = r.agg(F.min("root_id").alias("root_id")).collect()[0]["root_id"]
+    return mirror.mirror_single_root(r, first, page_host, file_host, storage, state, listing=listing)
+
+
+def resume_mirror_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, page_host, file_host, storage = _replay(spark, tables_dir, "mirror-resume")
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    return mirror.resume_mirror(r, page_host, file_host, storage, state, listing=listing, stop_after=2)
+
+
+def isolate_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, (state, _, _, _) = _mirror_run(spark, tables_dir, "mirror-failures")
+    return spark.read.parquet(f"{state}/failures").select(*ledger_ops.FAILURE_COLUMNS)
+
+
+def retry_failed_tasks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, (state, file_host, storage, r) = _mirror_run(spark, tables_dir, "mirror-retry")
+    return mirror.retry_failed_tasks(ledger, r, file_host, storage, state)
+
+
+def audit_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, (state, _, _, _) = _mirror_run(spark, tables_dir, "mirror-audit")
+    return spark.read.parquet(f"{state}/audit").select(*ledger_ops.AUDIT_COLUMNS)
+
+
+def ledger_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.ledger_summary(_mirror_run(spark, tables_dir, "mirror-summary")[0])

@@ -59,3 +59,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique run folder under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/arcmirror-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Send this package's code with every Python task (pickled by value),
+    so executors run the I/O stages without the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
