@@ -19,6 +19,9 @@ from ..session import new_run_dir
 from ..sources.openers import ReplayFiles, ReplayPages
 from ..sources.storage import Storage
 from ..sources.tables import distinct_listing, read_table
+from ..streaming import logs as stream_logs
+from ..streaming import manifest as streams
+from ..streaming import mirror as stream_mirrors
 from . import mirror
 from .crawl import crawl_manifest
 
@@ -246,3 +249,33 @@ def audit_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_summary(_mirror_run(spark, tables_dir, "mirror-summary")[0])
+
+
+# --- Streams ------------------------------------------------------------------
+# The stored table's file is read as a file stream (new files dropped into
+# the folder later are picked up by the next run from the same checkpoint).
+
+def stream_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "stream-manifest")
+    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    return streams.stream_manifest(spark, pages, read_table(spark, tables_dir, "archive_roots"), folder)
+
+
+def stream_pending_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "stream-pending")
+    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    return streams.stream_pending_transfers(spark, pages, r, listing, folder)
+
+
+def stream_log_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "stream-log-audit")
+    lines = streams.table_stream(spark, tables_dir, "mirror_log.parquet")
+    return stream_logs.stream_log_audit(spark, lines, folder)[0]
+
+
+def stream_mirror_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, _, file_host, storage = _replay(spark, tables_dir, "stream-mirror")
+    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    return stream_mirrors.stream_mirror(spark, pages, r, file_host, storage, state, listing=listing)
