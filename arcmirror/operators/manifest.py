@@ -91,12 +91,24 @@ VALID_ROOTS = ("base_url IS NOT NULL AND num_workers IS NOT NULL AND download_di
                "AND num_workers >= 1")
 
 
-def manifest_cte(roots_where: str) -> str:
+# The page a live crawl sees: the latest fetch of the URL, when it answered 200.
+LATEST_ANSWER_CTE = """
+good AS (
+    SELECT url, page_id, fetched_at FROM (
+        SELECT url, page_id, fetched_at, http_status,
+               row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS recency
+        FROM index_pages)
+    WHERE recency = 1 AND http_status = 200
+)"""
+
+
+def manifest_cte(roots_where: str, pages_cte: str = GOOD_PAGES_CTE) -> str:
     """CTE chain ending in ``manifest`` (all root columns plus dir_pos,
     directory, dir_url, file_pos, file_url) for the roots matching
-    ``roots_where``, built from the latest successful page of each URL."""
+    ``roots_where``, built from the page ``pages_cte`` picks for each URL
+    (by default its latest successful fetch)."""
     return f"""{ANCHORS_SQL},
-{GOOD_PAGES_CTE},
+{pages_cte},
 roots AS (SELECT * FROM archive_roots WHERE {roots_where}),
 dir_links AS (
     SELECT r.*, l.pos AS dpos, trim(l.href, '/') AS directory
@@ -131,3 +143,22 @@ SELECT d.root_id, CAST(d.dir_pos AS INTEGER) AS dir_pos, d.directory, d.dir_url,
        g.page_id IS NOT NULL AS listed, g.fetched_at
 FROM dirs d LEFT JOIN good g ON g.url = d.dir_url
 """
+
+CRAWL_MANIFEST_SQL = f"""
+WITH {manifest_cte(CRAWLABLE_ROOTS, LATEST_ANSWER_CTE)}
+SELECT root_id, CAST(dir_pos AS INTEGER) AS dir_pos, directory, CAST(file_pos AS INTEGER) AS file_pos, file_url
+FROM manifest
+"""
+
+FETCH_PAGES_SQL = """
+WITH latest AS (
+    SELECT url, http_status, html, fetch_error,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS recency
+    FROM index_pages
+)
+SELECT url, http_status,
+       CASE WHEN http_status IS NOT NULL THEN html END AS html,
+       CASE WHEN http_status IS NULL THEN coalesce(fetch_error, 'no_response: no answer') END AS error,
+       CAST(CASE WHEN http_status IS NULL THEN 3 ELSE 1 END AS INTEGER) AS attempts
+FROM latest WHERE recency = 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.html import page_hrefs
 from ..sources.tables import distinct_pages
+from .links import ANCHORS_SQL
 
 
 def is_ok_fetch(status: Column, html: Column) -> Column:
@@ -140,3 +141,27 @@ FROM index_pages
 WHERE http_status IS NULL OR http_status < 200 OR http_status > 299
    OR (http_status = 200 AND (html IS NULL OR html = ''))
 """
+
+LISTING_CHANGES_SQL = f"""
+WITH {ANCHORS_SQL},
+fetches AS (
+    SELECT DISTINCT page_id, url, fetched_at FROM index_pages WHERE http_status = 200 AND html IS NOT NULL
+),
+entries AS (
+    SELECT DISTINCT page_id, href FROM links
+    WHERE href IS NOT NULL AND page_id IN (SELECT page_id FROM fetches)
+),
+steps AS (
+    SELECT page_id, url, fetched_at,
+           lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS prev_id
+    FROM fetches
+)
+SELECT s.url, s.page_id, s.fetched_at, e.href, 'added' AS change
+FROM steps s JOIN entries e ON e.page_id = s.page_id
+WHERE s.prev_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM entries p WHERE p.page_id = s.prev_id AND p.href = e.href)
+UNION ALL
+SELECT s.url, s.page_id, s.fetched_at, p.href, 'removed' AS change
+FROM steps s JOIN entries p ON p.page_id = s.prev_id
+WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.page_id = s.page_id AND e.href = p.href)
+"""

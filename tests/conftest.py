@@ -1,17 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-table folders, and a
-helper that compares a query with its reference SQL run by DuckDB."""
+"""Shared fixtures: one local Spark session and the test-table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from arcmirror.session import build_session
-from arcmirror.sources.tables import TABLE_NAMES
 
 
 def data_root() -> str:
@@ -42,43 +38,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
-        path = f"{tables_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, float) and math.isnan(value):
-        return "NaN"
-    if hasattr(value, "tzinfo") and value.tzinfo is not None:
-        return value.replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    return value
-
-
-def rows_of_spark(df):
-    cols = df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr), cols
-
-
-def assert_matches_sql(df, sql: str, tables_dir: str, columns=None):
-    """The query's rows equal the reference SQL's rows, as bags."""
-    got, cols = rows_of_spark(df if columns is None else df.select(*columns))
-    con = duck(tables_dir)
-    rel = con.sql(sql)
-    want_cols = rel.columns
-    assert [c for c in cols] == [c for c in (columns or want_cols)], (cols, want_cols)
-    want = sorted((tuple(_norm(v) for v in row) for row in rel.select(*cols).fetchall()), key=repr)
-    assert len(got) == len(want), (len(got), len(want))
-    for a, b in zip(got, want):
-        assert a == b, (a, b)
