@@ -89,16 +89,22 @@ def decode_references(value: Column) -> Column:
     return F.when(value.contains("&"), decoded).otherwise(value)
 
 
-def href_of(tag: Column) -> Column:
-    """The decoded value of an anchor tag's last href attribute, or null."""
+def last_href_attribute(tag: Column) -> Column:
+    """The text of an anchor tag's last href attribute ('href="x"'), or null."""
     attrs = F.regexp_extract_all(tag, F.lit(ATTRIBUTE), 0)
     hrefs = F.filter(attrs, lambda a: F.lower(F.regexp_extract(a, ATTRIBUTE_NAME, 1)) == "href")
-    last = F.try_element_at(hrefs, F.lit(-1))
-    raw = F.regexp_extract(last, ATTRIBUTE_VALUE, 1)
+    return F.try_element_at(hrefs, F.lit(-1))
+
+
+def attribute_value(attr: Column) -> Column:
+    """The raw (still quoted) value of an attribute, null when it has none."""
+    return F.when(attr.rlike(HAS_VALUE), F.regexp_extract(attr, ATTRIBUTE_VALUE, 1))
+
+
+def unquote(raw: Column) -> Column:
     quoted = (F.length(raw) >= 2) & (
         (raw.startswith('"') & raw.endswith('"')) | (raw.startswith("'") & raw.endswith("'")))
-    unquoted = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    return F.when(last.rlike(HAS_VALUE), decode_references(unquoted))
+    return F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
 
 
 def page_hrefs(html: Column) -> Column:
@@ -107,5 +113,10 @@ def page_hrefs(html: Column) -> Column:
     Elements are null for anchors without a usable href.  Null or empty
     pages give an empty array.
     """
-    return F.when(html.isNull() | (html == ""), F.array().cast("array<string>")) \
-        .otherwise(F.transform(anchor_tags(html), href_of))
+    # One transform per step: lambda bodies get no common-subexpression
+    # elimination, so each intermediate is materialised as an array once.
+    attrs = F.transform(anchor_tags(html), last_href_attribute)
+    raws = F.transform(attrs, attribute_value)
+    values = F.transform(raws, unquote)
+    hrefs = F.transform(values, decode_references)
+    return F.when(html.isNull() | (html == ""), F.array().cast("array<string>")).otherwise(hrefs)

@@ -82,10 +82,10 @@ def _attempt(client, storage, row: dict, n: int) -> tuple[bool, int | None, str
 
 
 class _Group:
-    """Consecutive tasks of one URL, transferred in discovery order."""
+    """Tasks of one URL, transferred one after another in discovery order."""
 
-    def __init__(self, rows: list[dict]):
-        self.rows = rows
+    def __init__(self, row: dict):
+        self.rows = [row]
         self.index = 0
         self.attempt = 0
         self.failures: list[dict] = []
@@ -108,68 +108,98 @@ def _ledger_row(task: dict, status: str, attempts: int, nbytes, error, failures)
             "failures": list(failures)}
 
 
-def _run_lane(client, storage, retry_delay: float, stop_after: int | None, counters: dict,
-              finished: list, rows: list[dict]) -> list[dict]:
-    groups, out = [], []
-    for row in rows:
-        if groups and groups[-1].rows[-1]["file_url"] == row["file_url"]:
-            groups[-1].rows.append(row)
-        else:
-            groups.append(_Group([row]))
-    ready = [(0.0, i, g) for i, g in enumerate(groups)]
-    heapq.heapify(ready)
-    seq = len(groups)
-    while ready:
-        at, _, group = heapq.heappop(ready)
+class _Lane:
+    """The partition's cooperative loop: one request in flight at a time;
+    a URL waiting out its retry pause lets the next ready URL go first, and
+    new rows are read from the input while nothing else is ready."""
+
+    def __init__(self, client, storage, retry_delay: float, stop_after: int | None):
+        self.client, self.storage = client, storage
+        self.retry_delay, self.stop_after = retry_delay, stop_after
+        self.counters: dict[str, int] = {}
+        self.active: dict[str, _Group] = {}
+        self.ready: list = []
+        self.seq = 0
+        self.finished = 0
+
+    def _push(self, at: float, group: _Group) -> None:
+        self.seq += 1
+        heapq.heappush(self.ready, (at, self.seq, group))
+
+    def add(self, row: dict) -> None:
+        group = self.active.get(row["file_url"])
+        if group is not None:
+            group.rows.append(row)
+            return
+        group = _Group(row)
+        self.active[row["file_url"]] = group
+        self._push(0.0, group)
+
+    def stopped(self) -> bool:
+        return self.stop_after is not None and self.finished >= self.stop_after
+
+    def has_ready(self) -> bool:
+        return bool(self.ready) and self.ready[0][0] <= time.monotonic()
+
+    def step(self, out: list) -> None:
+        """Run the next attempt, sleeping first if it is not due yet."""
+        at, _, group = heapq.heappop(self.ready)
         task = group.task
-        if stop_after is not None and finished[0] >= stop_after:
+        if self.stopped():
             if group.attempt:
                 out.append(_ledger_row(task, "interrupted", group.attempt, None,
                                        "interrupted: run stopped before the task finished", group.failures))
-            continue
+            self.active.pop(task["file_url"], None)
+            return
         wait = at - time.monotonic()
         if wait > 0:
             time.sleep(wait)
-        done = False
-        if group.attempt == 0 and storage.exists(task["destination"]):
+        if group.attempt == 0 and self.storage.exists(task["destination"]):
             out.append(_ledger_row(task, "skipped", 0, None, None, []))
-            done = True
         elif group.attempt == 0 and (task["attempt_budget"] or 0) <= 0:
             out.append(_ledger_row(task, "failed", 0, None, "no attempts allowed", []))
-            finished[0] += 1
-            done = True
+            self.finished += 1
         else:
             url = task["file_url"]
-            counters[url] = counters.get(url, task.get("prior_requests") or 0) + 1
+            self.counters[url] = self.counters.get(url, task.get("prior_requests") or 0) + 1
             group.attempt += 1
-            ok, nbytes, error = _attempt(client, storage, task, counters[url])
+            ok, nbytes, error = _attempt(self.client, self.storage, task, self.counters[url])
             if ok:
                 out.append(_ledger_row(task, "downloaded", group.attempt, nbytes, None, group.failures))
-                finished[0] += 1
-                done = True
+                self.finished += 1
             else:
                 group.failures.append({"ts": _now(), "error": error})
-                if group.attempt >= task["attempt_budget"]:
-                    out.append(_ledger_row(task, "failed", group.attempt, None, error, group.failures))
-                    finished[0] += 1
-                    done = True
-                else:
-                    seq += 1
-                    heapq.heappush(ready, (time.monotonic() + retry_delay, seq, group))
-        if done and group.advance():
-            seq += 1
-            heapq.heappush(ready, (0.0, seq, group))
-    return out
+                if group.attempt < task["attempt_budget"]:
+                    self._push(time.monotonic() + self.retry_delay, group)
+                    return
+                out.append(_ledger_row(task, "failed", group.attempt, None, error, group.failures))
+                self.finished += 1
+        if group.advance():
+            self._push(0.0, group)
+        else:
+            self.active.pop(task["file_url"], None)
 
 
 def _transfer_partition(client, storage, retry_delay: float, stop_after: int | None, batches):
-    counters: dict[str, int] = {}
-    finished = [0]
-    for batch in batches:
-        rows = batch.to_pylist()
-        out = _run_lane(client, storage, retry_delay, stop_after, counters, finished, rows)
-        if out:
+    lane = _Lane(client, storage, retry_delay, stop_after)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    exhausted = False
+    out: list[dict] = []
+    while True:
+        while not exhausted and not lane.has_ready():
+            row = next(rows, None)
+            if row is None:
+                exhausted = True
+            elif not lane.stopped():
+                lane.add(row)
+        if not lane.ready:
+            break
+        lane.step(out)
+        if len(out) >= TRANSFER_BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(out, schema=_ARROW_LEDGER)
+            out = []
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema=_ARROW_LEDGER)
 
 
 def lanes(tasks: DataFrame) -> DataFrame:
