@@ -16,7 +16,8 @@ interrupted transfers have their own dot-prefixed names and never stand in
 for a destination.
 
 State layout under ``state_dir``: ``rejected_roots/``, ``crawl/run=<id>/``
-(pages, failed listings), ``tasks/run=<id>/``, ``transfers/run=<id>/``,
+(pages, failed listings), ``tasks/run=<id>/``, ``decisions/run=<id>/``,
+``transfers/run=<id>/``,
 ``ledger/run=<id>/``, ``failures/run=<id>/`` and ``audit/run=<id>/``.
 """
 
@@ -87,7 +88,11 @@ def mirror_archive(roots: DataFrame, page_opener, file_opener, storage: Storage,
     tasks_path = f"{state_dir}/tasks/run={run}"
     limit_tasks(plan_manifest(manifest), max_files).write.parquet(tasks_path)
     capped = spark.read.parquet(tasks_path)
-    decided = decide(capped, current_inventory(valid, storage, listing))
+    # Decisions read the live storage listing, so they are stored before any
+    # transfer starts; evaluated later they would see this run's own files.
+    decided_path = f"{state_dir}/decisions/run={run}"
+    decide(capped, current_inventory(valid, storage, listing)).write.parquet(decided_path)
+    decided = spark.read.parquet(decided_path)
     settled = decided.where(F.col("decided").isNotNull()).select(
         "root_id", "dir_pos", "file_pos", "file_url", "rel_path", F.col("decided").alias("status"),
         F.lit(0).alias("attempts"), F.lit(None).cast("long").alias("bytes"),
