@@ -89,17 +89,26 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     A fetch's entries are its distinct non-null hrefs.  Columns: url, page_id,
     fetched_at (both of the later fetch), href, change ('added'/'removed').
 
-    Only the narrow (url, fetched_at, page_id) rows pass through the window
-    that finds each fetch's predecessor; the entry arrays are attached with
-    equi-joins on page_id, which has no hot key.
+    Each fetch's predecessor is found on narrow (url, fetched_at, page_id)
+    rows without a window over a whole URL (the busiest root page is polled
+    constantly): a window over (url, day) finds predecessors within the
+    day, and the last fetch of each URL's earlier days -- a running maximum
+    over one row per (url, day) -- covers each day's first fetch.  The entry
+    arrays are attached with equi-joins on page_id, which has no hot key.
     """
     ok = distinct_pages(pages.where(is_ok_fetch(F.col("http_status"), F.col("html"))))
     entries = ok.select(
         "page_id",
         F.array_distinct(F.filter(page_hrefs(F.col("html")), lambda h: h.isNotNull())).alias("entries"))
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    steps = ok.select("url", "page_id", "fetched_at") \
-        .withColumn("prev_page_id", F.lag("page_id").over(order)) \
+    fetches = ok.select("url", "page_id", "fetched_at", F.date_trunc("day", "fetched_at").alias("day"))
+    within_day = Window.partitionBy("url", "day").orderBy("fetched_at", "page_id")
+    local = fetches.withColumn("local_prev", F.lag("page_id").over(within_day))
+    days = fetches.groupBy("url", "day").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
+    earlier = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("url", "day", F.max("last").over(earlier)["page_id"].alias("carried_prev"))
+    steps = local.join(carried, ["url", "day"]) \
+        .select("url", "page_id", "fetched_at",
+                F.coalesce("local_prev", "carried_prev").alias("prev_page_id")) \
         .where(F.col("prev_page_id").isNotNull())
     cur = entries.withColumnRenamed("entries", "cur")
     prev = entries.withColumnRenamed("page_id", "prev_page_id").withColumnRenamed("entries", "prev")
