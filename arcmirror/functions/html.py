@@ -52,7 +52,7 @@ REFERENCE_PIECES = (r"&#[0-9]{1,8};?|&#[xX][0-9a-fA-F]{1,7};?"
                     r"|[^&]+|&")
 
 # Named character references decoded, as name -> character.
-NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
 
 
 def strip_non_markup(html: Column) -> Column:
@@ -70,10 +70,13 @@ def _decode_piece(piece: Column) -> Column:
     name = F.regexp_extract(piece, r"^&([a-z]+);?$", 1)
     digits = F.regexp_extract(piece, r"^&#([0-9]+);?$", 1)
     hexdigits = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]+);?$", 1)
-    code = F.when(digits != "", F.conv(digits, 10, 10)).when(hexdigits != "", F.conv(hexdigits, 16, 10))
-    as_char = F.coalesce(
-        F.call_function("reflect", F.lit("java.lang.Character"), F.lit("toString"), code.cast("int")),
-        F.lit("�"))
+    code = F.when(digits != "", F.conv(digits, 10, 10)).when(hexdigits != "", F.conv(hexdigits, 16, 10)) \
+        .cast("int")
+    # NUL, surrogates and values past U+10FFFF decode to the replacement character.
+    invalid = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
+    as_char = F.when(invalid, F.lit("\ufffd")).otherwise(F.coalesce(
+        F.call_function("reflect", F.lit("java.lang.Character"), F.lit("toString"), code),
+        F.lit("\ufffd")))
     named = F.lit(None).cast("string")
     for key, char in NAMED_REFERENCES.items():
         named = F.when(name == key, F.lit(char)).otherwise(named)

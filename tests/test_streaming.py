@@ -87,3 +87,27 @@ def test_log_audit_stream_restarts_to_batch_result(spark):
     assert _rows(final[0], RECORD_COLUMNS) == _rows(records_of(parsed), RECORD_COLUMNS)
     qcols = ["log_path", "line_no", "text"]
     assert _rows(final[1], qcols) == _rows(quarantine_of(parsed), qcols)
+
+
+def test_mirror_stream_restart_copies_each_file_once(spark):
+    from arcmirror.sources.openers import ReplayFiles
+    from arcmirror.sources.storage import Storage
+    from arcmirror.streaming.mirror import stream_mirror
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    roots, listing, served = (jobs.read_table(spark, tables, n)
+                              for n in ("archive_roots", "mirror_listing", "served_files"))
+    mount = tempfile.mkdtemp(prefix="run-stream-mirror-")
+    final = _staged(spark, f"{tables}/index_pages.parquet", 4,
+                    lambda stream, state: stream_mirror(spark, stream, roots, ReplayFiles(served),
+                                                        Storage(mount), state, listing=listing,
+                                                        retry_delay=0.0))
+    downloaded = [(r.root_id, r.rel_path) for r in final.collect() if r.status == "downloaded"]
+    assert downloaded and len(downloaded) == len(set(downloaded))
+    pending = pending_transfers(planned_tasks(roots, jobs.read_table(spark, tables, "index_pages")),
+                                scan_inventory(listing, roots))
+    planned = {r.destination for r in pending.collect()}
+    copied = {r.destination for r in final.join(pending, ["root_id", "dir_pos", "file_pos"])
+              .where("status = 'downloaded'").select("destination").collect()}
+    assert copied <= planned
+    statuses = {r.status for r in final.collect()}
+    assert statuses <= {"downloaded", "failed", "skipped"}
