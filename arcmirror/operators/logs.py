@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ..functions.logs import (event_fields, event_of, is_record_line, record_level,
                               record_message, record_time)
-from ..sources.tables import distinct_log_lines
 
 #: Lines per block in the closest-record lookup; bounds window partitions.
 LINE_BLOCK = 4096
@@ -28,28 +27,35 @@ QUARANTINE_COLUMNS = ["log_path", "line_no", "text", "reason"]
 
 
 def _classified(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``kind``, ``block`` and ``local_owner`` (the closest
+    record at or before the line inside its block).
+
+    One shuffle by (log_path, block) serves the de-duplication (copies share
+    log_path and line_no, hence the block), the in-block window and the
+    per-block aggregate built on this table.
+    """
     line = F.col("line")
+    blocked = lines.select("log_path", "line_no", "line",
+                           F.floor(F.col("line_no") / LINE_BLOCK).alias("block"))
+    once = blocked.repartition("log_path", "block").dropDuplicates(["log_path", "block", "line_no"])
     kind = F.when(is_record_line(line), "record").when(line.rlike("^[0-9]"), "cut_short") \
         .otherwise("continuation")
-    return distinct_log_lines(lines).select(
-        "log_path", "line_no", "line", kind.alias("kind"),
-        F.floor(F.col("line_no") / LINE_BLOCK).alias("block"))
+    upto_here = Window.partitionBy("log_path", "block").orderBy("line_no") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    classified = once.withColumn("kind", kind)
+    record_no = F.when(F.col("kind") == "record", F.col("line_no"))
+    return classified.withColumn("local_owner", F.max(record_no).over(upto_here))
 
 
 def _continuations(classified: DataFrame) -> DataFrame:
     """Continuation lines with ``owner``, the line_no of the closest earlier
     record in the same file (null when there is none)."""
     record_no = F.when(F.col("kind") == "record", F.col("line_no"))
-    narrow = classified.select("log_path", "block", "line_no", "kind",
-                               F.when(F.col("kind") == "continuation", F.col("line")).alias("line"))
-    upto_here = Window.partitionBy("log_path", "block").orderBy("line_no") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = narrow.withColumn("local_owner", F.max(record_no).over(upto_here)) \
-        .where(F.col("kind") == "continuation")
-    blocks = narrow.groupBy("log_path", "block").agg(F.max(record_no).alias("block_last"))
+    blocks = classified.groupBy("log_path", "block").agg(F.max(record_no).alias("block_last"))
     before = Window.partitionBy("log_path").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocks.select("log_path", "block", F.max("block_last").over(before).alias("earlier_owner"))
+    local = classified.where(F.col("kind") == "continuation")
     return local.join(earlier, ["log_path", "block"], "left") \
         .select("log_path", "line_no", "line", F.coalesce("local_owner", "earlier_owner").alias("owner"))
 
@@ -70,9 +76,9 @@ def parse_mirror_log(lines: DataFrame) -> DataFrame:
     conts = _continuations(classified)
     extra = conts.where(F.col("owner").isNotNull()).groupBy("log_path", F.col("owner").alias("line_no")) \
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts")) \
-        .select("log_path", "line_no",
+        .select("log_path", "line_no", F.floor(F.col("line_no") / LINE_BLOCK).alias("block"),
                 F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("extra"))
-    records = classified.where(F.col("kind") == "record").join(extra, ["log_path", "line_no"], "left")
+    records = classified.where(F.col("kind") == "record").join(extra, ["log_path", "block", "line_no"], "left")
     head = record_message(F.col("line"))
     message = F.when(F.col("extra").isNull(), head).otherwise(F.concat(head, F.lit("\n"), F.col("extra")))
     parsed = records.select("log_path", "line_no", record_time(F.col("line")).alias("ts"),

@@ -5,7 +5,6 @@ file:// URLs."""
 from __future__ import annotations
 
 import os
-import shutil
 import sys
 import tempfile
 from collections import defaultdict
@@ -206,7 +205,6 @@ def test_file_url_mirror_round_trip(spark, folder):
         assert fh.read() == orders_bytes
     second = mirror_archive(roots, UrlOpener(), UrlOpener(), Storage(), state, retry_delay=0.0)
     assert {r.status for r in second.collect()} == {"skipped"}
-    shutil.copy(source, f"{folder}/orders-copy.parquet")
 
 
 def test_rerun_copies_nothing_new(spark, folder):
