@@ -218,9 +218,14 @@ def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_del
     ledger at ``out_path``.  Returns the stored ledger."""
     spark = tasks.sparkSession
     ship_code()
-    requests = opener.prepare(tasks.select(*TASK_INPUT), "file_url")
+    # The request table is stored first: sizing the lanes and the transfer
+    # itself then read it instead of re-running the planning lineage, and a
+    # lost executor recomputes from the stored table.
+    tasks.select(*TASK_INPUT).write.mode("overwrite").parquet(f"{out_path}-requests")
+    stored = spark.read.parquet(f"{out_path}-requests")
+    requests = opener.prepare(lanes(stored), "file_url")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lanes(requests).repartition(max(n, 1), "host", "lane") \
+    ordered = requests.repartition(max(n, 1), "host", "lane") \
         .sortWithinPartitions("host", "lane", "file_url", "root_id", "dir_pos", "file_pos")
     job = partial(_transfer_partition, opener.client(), storage, float(retry_delay), stop_after)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
