@@ -41,6 +41,30 @@ def scan_inventory(listing: DataFrame, roots: DataFrame) -> DataFrame:
             F.bool_or("is_dir").alias("is_dir"), F.max("size_bytes").alias("size_bytes"))
 
 
+def stale_mirror_files(tasks: DataFrame, listing: DataFrame, roots: DataFrame, served: DataFrame) -> DataFrame:
+    """Stored files older than the host's copy: changed upstream since they
+    were mirrored, so existence checks keep a stale file.
+
+    For each planned (root_id, rel_path) the first task in discovery order
+    gives the URL; the stored file's time is the latest ``modified_at`` of
+    its non-folder listing entries.  One row when that time is before the
+    host's ``last_modified``.  Columns: root_id, rel_path, file_url,
+    modified_at, last_modified.
+    """
+    prefixes = bounded_broadcast(valid_roots(roots).select(
+        "root_id", folder_prefix(F.col("download_dir")).alias("prefix")))
+    files = listing.where(~F.col("is_dir")).select(
+        "path", "modified_at", F.explode(folder_prefixes(F.col("path"))).alias("prefix")).join(prefixes, "prefix")
+    stored = files.select("root_id", F.expr("substring(path, length(prefix) + 1)").alias("rel_path"),
+                          "modified_at").groupBy("root_id", "rel_path").agg(F.max("modified_at").alias("modified_at"))
+    first = tasks.groupBy("root_id", "rel_path").agg(
+        F.min_by("file_url", F.struct("dir_pos", "file_pos")).alias("file_url"))
+    hosted = served.select("file_url", "last_modified")
+    return first.join(stored, ["root_id", "rel_path"]).join(hosted, "file_url") \
+        .where(F.col("modified_at") < F.col("last_modified")) \
+        .select("root_id", "rel_path", "file_url", "modified_at", "last_modified")
+
+
 def skip_existing(tasks: DataFrame, inventory: DataFrame) -> DataFrame:
     """Tasks whose (root_id, rel_path) the inventory does not hold.
 
@@ -177,3 +201,16 @@ SELECT p.root_id, p.directory, count(*) AS files, count(i.rel_path) AS present,
 FROM planned p LEFT JOIN inv i ON i.root_id = p.root_id AND i.rel_path = p.rel_path
 GROUP BY ALL
 """
+
+STALE_MIRROR_FILES_SQL = f"""
+WITH {INVENTORY_CTE},
+first AS (SELECT root_id, rel_path, arg_min(file_url, (dir_pos, file_pos)) AS file_url FROM plan GROUP BY ALL),
+stored AS (
+    SELECT r.root_id, substr(l.path, length(r.prefix) + 1) AS rel_path, max(l.modified_at) AS modified_at
+    FROM mirror_listing l JOIN prefixed r ON starts_with(l.path, r.prefix) AND length(l.path) > length(r.prefix)
+    WHERE NOT l.is_dir GROUP BY ALL
+)
+SELECT f.root_id, f.rel_path, f.file_url, s.modified_at, h.last_modified
+FROM first f JOIN stored s USING (root_id, rel_path) JOIN served_files h ON h.file_url = f.file_url
+WHERE s.modified_at < h.last_modified
+"""

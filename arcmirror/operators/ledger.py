@@ -50,3 +50,17 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
         F.sum("attempts").cast("bigint").alias("attempts"),
         F.sum(F.coalesce(F.size("failures"), F.lit(0))).cast("bigint").alias("failed_attempts"),
         F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"))
+
+
+def host_request_load(ledger: DataFrame) -> DataFrame:
+    """Per archive host, what a run asked of it: tasks, requests (attempts),
+    failed attempts, downloads and bytes -- to check that politeness limits
+    and retry budgets hold.  Columns: host, tasks, requests, failed_attempts,
+    downloaded, bytes."""
+    host = F.lower(F.regexp_extract("file_url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    return ledger.withColumn("host", host).groupBy("host").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.sum("attempts").cast("bigint").alias("requests"),
+        F.sum(F.coalesce(F.size("failures"), F.lit(0))).cast("bigint").alias("failed_attempts"),
+        F.count(F.when(F.col("status") == "downloaded", 1)).alias("downloaded"),
+        F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"))

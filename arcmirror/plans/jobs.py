@@ -133,6 +133,11 @@ def mirror_progress_by_directory_job(spark: SparkSession, tables_dir: str) -> Da
     return inv.mirror_progress_by_directory(_plan(spark, tables_dir), _inventory(spark, tables_dir))
 
 
+def stale_mirror_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r, listing, served = _tables(spark, tables_dir, "archive_roots", "mirror_listing", "served_files")
+    return inv.stale_mirror_files(_plan(spark, tables_dir), listing, r, served)
+
+
 def distinct_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_listing(read_table(spark, tables_dir, "mirror_listing"))
 
@@ -247,6 +252,10 @@ def audit_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state}/audit").select(*ledger_ops.AUDIT_COLUMNS)
 
 
+def host_request_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_ops.host_request_load(_mirror_run(spark, tables_dir, "mirror-host-load")[0])
+
+
 def ledger_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_summary(_mirror_run(spark, tables_dir, "mirror-summary")[0])
 

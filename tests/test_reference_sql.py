@@ -40,6 +40,7 @@ CASES = {
     "log_failure_by_url": (jobs.log_failure_by_url_job, logs.LOG_FAILURE_BY_URL_SQL),
     "log_path_history": (jobs.log_path_history_job, logs.LOG_PATH_HISTORY_SQL),
     "lost_downloads": (jobs.lost_downloads_job, logs.LOST_DOWNLOADS_SQL),
+    "stale_mirror_files": (jobs.stale_mirror_files_job, inventory.STALE_MIRROR_FILES_SQL),
 }
 
 

@@ -224,3 +224,20 @@ def test_rerun_copies_nothing_new(spark, folder):
                             listing=listing, retry_delay=0.0)
     again = {(r.root_id, r.dir_pos, r.file_pos): r.status for r in second.collect()}
     assert all(again[k] == "skipped" for k in done)
+
+
+def test_host_load_adds_up_to_the_ledger(spark, folder):
+    from arcmirror.operators.ledger import host_request_load, ledger_summary
+    from arcmirror.sources.openers import ReplayFiles, ReplayPages
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    pages, served, listing, roots = (jobs.read_table(spark, tables, n) for n in
+                                     ("index_pages", "served_files", "mirror_listing", "archive_roots"))
+    ledger = mirror_archive(roots, ReplayPages(pages), ReplayFiles(served), Storage(f"{folder}/mount"),
+                            f"{folder}/state", listing=listing, retry_delay=0.0)
+    load = host_request_load(ledger).collect()
+    summary = ledger_summary(ledger).collect()
+    assert sum(r.tasks for r in load) == ledger.count()
+    assert sum(r.requests for r in load) == sum(r.attempts for r in summary)
+    assert sum(r.failed_attempts for r in load) == sum(r.failed_attempts for r in summary)
+    assert sum(r.bytes for r in load) == sum(r.bytes for r in summary)
+    assert all(r.host == r.host.lower() and r.requests >= r.downloaded for r in load)
