@@ -70,8 +70,10 @@ class Storage:
         filesystem, path = self._pyarrow(uri)
         return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
-    def list_tree(self, folder_uri: str) -> Iterator[tuple[str, bool, int | None, datetime]]:
-        """Every entry below ``folder_uri`` as (uri, is_dir, size, modified).
+    def list_tree(self, folder_uri: str, recursive: bool = True
+                  ) -> Iterator[tuple[str, bool, int | None, datetime]]:
+        """Every entry below ``folder_uri`` (only its own entries when not
+        ``recursive``) as (uri, is_dir, size, modified).
 
         Folder URIs end with '/', like a storage listing's folder rows.
         """
@@ -89,11 +91,13 @@ class Storage:
                 for f in filenames:
                     st = os.lstat(os.path.join(dirpath, f))
                     yield prefix + rel_dir + f, False, st.st_size, _mtime(st.st_mtime)
+                if not recursive:
+                    return
             return
         from pyarrow import fs as pafs
         filesystem, path = self._pyarrow(prefix)
         try:
-            infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=True))
+            infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=recursive))
         except FileNotFoundError:
             return
         base = path.rstrip("/") + "/"
@@ -173,14 +177,14 @@ def _mtime(seconds: float) -> datetime:
 LISTING_SCHEMA = "path string, is_dir boolean, size_bytes long, modified_at timestamp"
 
 
-def _list_partition(storage: Storage, batches):
+def _list_partition(storage: Storage, recursive: bool, batches):
     import pyarrow as pa
     schema = pa.schema([("path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64()),
                         ("modified_at", pa.timestamp("us", tz="UTC"))])
     for batch in batches:
         rows = []
         for folder in batch.column("folder").to_pylist():
-            for path, is_dir, size, mtime in storage.list_tree(folder):
+            for path, is_dir, size, mtime in storage.list_tree(folder, recursive=recursive):
                 rows.append({"path": path, "is_dir": is_dir, "size_bytes": size, "modified_at": mtime})
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -189,13 +193,22 @@ def _list_partition(storage: Storage, batches):
 def storage_listing(folders, storage: Storage, partitions: int | None = None):
     """A live listing of everything below each folder URI of ``folders``
     (column ``folder``), in the schema of a stored mirror listing: path,
-    is_dir, size_bytes, modified_at.  Folders are listed on executors, one
-    task per group of folders."""
+    is_dir, size_bytes, modified_at.
+
+    Listing runs on executors in two levels, like the archive: each folder's
+    own entries first, then every subfolder walked in its own task, so one
+    large download folder is spread over many tasks.
+    """
     from functools import partial
 
+    from pyspark.sql import functions as F
+
     from ..session import ship_code
     spark = folders.sparkSession
     ship_code()
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = folders.select("folder").where("folder IS NOT NULL").distinct().repartition(max(n, 1), "folder")
-    return distinct.mapInArrow(partial(_list_partition, storage), LISTING_SCHEMA)
+    n = max(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    distinct = folders.select("folder").where("folder IS NOT NULL").distinct().repartition(n, "folder")
+    top = distinct.mapInArrow(partial(_list_partition, storage, False), LISTING_SCHEMA)
+    subfolders = top.where(F.col("is_dir")).select(F.col("path").alias("folder")).repartition(n, "folder")
+    below = subfolders.mapInArrow(partial(_list_partition, storage, True), LISTING_SCHEMA)
+    return top.unionByName(below)

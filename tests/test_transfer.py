@@ -241,3 +241,18 @@ def test_host_load_adds_up_to_the_ledger(spark, folder):
     assert sum(r.failed_attempts for r in load) == sum(r.failed_attempts for r in summary)
     assert sum(r.bytes for r in load) == sum(r.bytes for r in summary)
     assert all(r.host == r.host.lower() and r.requests >= r.downloaded for r in load)
+
+
+def test_live_listing_covers_nested_folders(spark, folder):
+    from arcmirror.sources.storage import storage_listing
+    for rel in ("a/x.bin", "a/b/y.bin", "c/.tmp.part", "top.bin"):
+        os.makedirs(os.path.dirname(f"{folder}/m/{rel}") or f"{folder}/m", exist_ok=True)
+        with open(f"{folder}/m/{rel}", "wb") as fh:
+            fh.write(b"12345")
+    os.makedirs(f"{folder}/m/empty")
+    folders = spark.createDataFrame([(f"{folder}/m",), (f"{folder}/missing/",)], "folder string")
+    got = {(r.path, r.is_dir, r.size_bytes) for r in storage_listing(folders, Storage()).collect()}
+    base = f"{folder}/m/"
+    assert got == {(base + "a/", True, None), (base + "a/b/", True, None), (base + "c/", True, None),
+                   (base + "empty/", True, None), (base + "a/x.bin", False, 5), (base + "a/b/y.bin", False, 5),
+                   (base + "c/.tmp.part", False, 5), (base + "top.bin", False, 5)}
