@@ -69,7 +69,11 @@ def root_directories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Roots --------------------------------------------------------------------
 
 def validate_roots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return roots.validate_roots(read_table(spark, tables_dir, "archive_roots"))
+    """Check every root and write the rejected ones, with their reason, to a
+    quarantine table in the run folder."""
+    registered = read_table(spark, tables_dir, "archive_roots")
+    roots.rejected_roots(registered).write.parquet(f"{new_run_dir(spark, 'validate-roots')}/rejected_roots")
+    return roots.validate_roots(registered)
 
 
 def duplicate_roots_job(spark: SparkSession, tables_dir: str) -> DataFrame:

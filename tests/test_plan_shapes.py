@@ -36,3 +36,18 @@ def test_roots_are_broadcast_in_inventory_join(spark):
     tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     plan = _plan(jobs.scan_inventory_job(spark, tables))
     assert "BroadcastHashJoin" in plan
+
+
+def test_results_ignore_partitioning(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(map(tuple, job(spark, tables).collect()), key=repr)
+                            for job in (jobs.pending_transfers_job, jobs.listing_changes_job,
+                                        jobs.log_run_summary_job, jobs.fetch_pages_job)])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
