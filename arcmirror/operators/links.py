@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.html import ANCHOR_TAG, START_TAG, page_hrefs
 from ..sources.tables import distinct_pages
 
+# The mirror's shipped defaults: the keyword a file link must contain, and
+# the suffix that marks a data file.
 DEFAULT_FILE_FILTER = "compounds"
 DEFAULT_SUFFIX = ".parquet"
 
