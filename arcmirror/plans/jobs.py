@@ -15,7 +15,7 @@ from ..operators import inventory as inv
 from ..operators import ledger as ledger_ops
 from ..operators import links, logs, manifest, planning, roots, snapshots, transfer
 from ..operators.fetch import fetch_pages
-from ..session import new_run_dir
+from ..session import checkpoint_dir, new_run_dir
 from ..sources.openers import ReplayFiles, ReplayPages
 from ..sources.storage import Storage
 from ..sources.tables import distinct_listing, read_table
@@ -87,6 +87,13 @@ def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.plan_destinations(r, p)
 
 
+def _plan_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan, checkpointed to the shared folder for jobs that read it
+    twice, so link extraction over all pages runs once."""
+    checkpoint_dir(spark)
+    return _plan(spark, tables_dir).checkpoint()
+
+
 def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
     return inv.scan_inventory(listing, r)
@@ -105,7 +112,7 @@ def unsafe_destinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def destination_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return planning.destination_conflicts(_plan(spark, tables_dir))
+    return planning.destination_conflicts(_plan_once(spark, tables_dir))
 
 
 def scan_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +124,7 @@ def skip_existing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return planning.pending_transfers(_plan(spark, tables_dir), _inventory(spark, tables_dir))
+    return planning.pending_transfers(_plan_once(spark, tables_dir), _inventory(spark, tables_dir))
 
 
 def inventory_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +208,8 @@ def crawl_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pending_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, p, listing = _tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing")
-    return planning.pending_transfers(planning.planned_tasks(r, p), inv.scan_inventory(listing, r))
+    checkpoint_dir(spark)
+    return planning.pending_transfers(planning.planned_tasks(r, p).checkpoint(), inv.scan_inventory(listing, r))
 
 
 def transfer_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
