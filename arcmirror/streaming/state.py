@@ -8,6 +8,9 @@ however often a batch runs; readers take the newest committed version.
 
 Append-only logs (``log/batch=<id>``) keep what each micro-batch brought,
 written the same idempotent way.
+
+A ``Versions`` tracker removes superseded versions that the same run wrote,
+keeping the newest two so that a replayed batch still finds its input.
 """
 
 from __future__ import annotations
@@ -54,8 +57,36 @@ def read_version(spark: SparkSession, path: str, schema: str, below: int | None
     return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+class Versions:
+    """Versions written by this run, per table; older ones are removed once
+    two newer versions of the same table are committed."""
+
+    KEEP = 2
+
+    def __init__(self):
+        self.written: dict[str, list[int]] = {}
+
+    def wrote(self, path: str, batch_id: int) -> None:
+        mine = self.written.setdefault(path, [])
+        if batch_id not in mine:
+            mine.append(batch_id)
+        committed = set(committed_versions(path))
+        newer = sorted(v for v in committed if v <= batch_id)
+        if len(newer) <= self.KEEP:
+            return
+        cutoff = newer[-self.KEEP]
+        filesystem, root = _filesystem(path)
+        for version in [v for v in mine if v < cutoff]:
+            filesystem.delete_dir(f"{root}/v={version}")
+            mine.remove(version)
+
+
+_RUN_VERSIONS = Versions()
+
+
+def write_version(df: DataFrame, path: str, batch_id: int, versions: Versions | None = None) -> None:
     df.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    (versions or _RUN_VERSIONS).wrote(path, batch_id)
 
 
 def upsert(spark: SparkSession, path: str, schema: str, batch_id: int, replaced: DataFrame,
