@@ -112,14 +112,23 @@ class ReplayPages:
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
+        self._answers: DataFrame | None = None
+
+    def answers(self) -> DataFrame:
+        """One row per URL with its recorded answer, computed once per host
+        and checkpointed to the shared folder (a crawl asks twice)."""
+        if self._answers is None:
+            from ..operators.snapshots import latest_fetches
+            from ..session import checkpoint_dir
+            checkpoint_dir(self.pages.sparkSession)
+            latest = latest_fetches(self.pages)
+            self._answers = latest.select(
+                "url", F.col("http_status").alias("host_status"), F.col("html").alias("host_html"),
+                F.col("fetch_error").alias("host_error"), F.lit(True).alias("host_known")).checkpoint()
+        return self._answers
 
     def prepare(self, requests: DataFrame, url_col: str = "url") -> DataFrame:
-        from ..operators.snapshots import latest_fetches
-        latest = latest_fetches(self.pages)
-        answers = latest.select(F.col("url").alias(url_col), F.col("http_status").alias("host_status"),
-                                F.col("html").alias("host_html"), F.col("fetch_error").alias("host_error"),
-                                F.lit(True).alias("host_known"))
-        return requests.join(answers, url_col, "left")
+        return requests.join(self.answers().withColumnRenamed("url", url_col), url_col, "left")
 
     def client(self) -> _PagesClient:
         return _PagesClient()
