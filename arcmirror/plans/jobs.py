@@ -15,7 +15,7 @@ from ..operators import inventory as inv
 from ..operators import ledger as ledger_ops
 from ..operators import links, logs, manifest, planning, roots, snapshots, transfer
 from ..operators.fetch import fetch_pages
-from ..session import checkpoint_dir, new_run_dir
+from ..session import new_run_dir, stored
 from ..sources.openers import ReplayFiles, ReplayPages
 from ..sources.storage import Storage
 from ..sources.tables import distinct_listing, read_table
@@ -88,10 +88,9 @@ def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _plan_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The plan, checkpointed to the shared folder for jobs that read it
+    """The plan, stored as a table in the run folder for jobs that read it
     twice, so link extraction over all pages runs once."""
-    checkpoint_dir(spark)
-    return _plan(spark, tables_dir).checkpoint()
+    return stored(_plan(spark, tables_dir), spark, "plan")
 
 
 def _inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +207,8 @@ def crawl_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pending_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, p, listing = _tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing")
-    checkpoint_dir(spark)
-    return planning.pending_transfers(planning.planned_tasks(r, p).checkpoint(), inv.scan_inventory(listing, r))
+    tasks = stored(planning.planned_tasks(r, p), spark, "planned-tasks")
+    return planning.pending_transfers(tasks, inv.scan_inventory(listing, r))
 
 
 def transfer_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,12 @@ def ship_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
+def stored(df, spark: SparkSession, label: str):
+    """``df`` written once as a table in a new run folder and read back:
+    cuts the lineage of an intermediate that several branches read, in one
+    pass (a reliable RDD checkpoint would compute it twice)."""
+    path = f"{new_run_dir(spark, label)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

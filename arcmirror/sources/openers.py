@@ -116,15 +116,15 @@ class ReplayPages:
 
     def answers(self) -> DataFrame:
         """One row per URL with its recorded answer, computed once per host
-        and checkpointed to the shared folder (a crawl asks twice)."""
+        and stored in the shared folder (a crawl asks twice)."""
         if self._answers is None:
             from ..operators.snapshots import latest_fetches
-            from ..session import checkpoint_dir
-            checkpoint_dir(self.pages.sparkSession)
+            from ..session import stored
             latest = latest_fetches(self.pages)
-            self._answers = latest.select(
+            answers = latest.select(
                 "url", F.col("http_status").alias("host_status"), F.col("html").alias("host_html"),
-                F.col("fetch_error").alias("host_error"), F.lit(True).alias("host_known")).checkpoint()
+                F.col("fetch_error").alias("host_error"), F.lit(True).alias("host_known"))
+            self._answers = stored(answers, self.pages.sparkSession, "recorded-answers")
         return self._answers
 
     def prepare(self, requests: DataFrame, url_col: str = "url") -> DataFrame:
