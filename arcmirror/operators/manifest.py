@@ -162,3 +162,26 @@ SELECT url, http_status,
        CAST(CASE WHEN http_status IS NULL THEN 3 ELSE 1 END AS INTEGER) AS attempts
 FROM latest WHERE recency = 1
 """
+
+FAILED_LISTINGS_SQL = f"""
+WITH {manifest_cte(CRAWLABLE_ROOTS, LATEST_ANSWER_CTE)},
+latest AS (
+    SELECT url, http_status, fetch_error FROM (
+        SELECT url, http_status, fetch_error,
+               row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS recency
+        FROM index_pages)
+    WHERE recency = 1
+),
+asked AS (
+    SELECT DISTINCT root_id, 'root' AS level, base_url AS url FROM roots
+    UNION ALL
+    SELECT DISTINCT root_id, 'directory' AS level, dir_url AS url FROM dirs
+)
+SELECT a.root_id, a.level, a.url,
+       CASE WHEN l.url IS NULL THEN 404 ELSE l.http_status END AS http_status,
+       CASE WHEN l.url IS NOT NULL AND l.http_status IS NULL
+            THEN coalesce(l.fetch_error, 'no_response: no answer') END AS error,
+       CAST(CASE WHEN l.url IS NOT NULL AND l.http_status IS NULL THEN 3 ELSE 1 END AS INTEGER) AS attempts
+FROM asked a LEFT JOIN latest l ON l.url = a.url
+WHERE l.url IS NULL OR l.http_status IS NULL OR l.http_status <> 200
+"""

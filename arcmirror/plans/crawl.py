@@ -46,3 +46,25 @@ def crawl(roots: DataFrame, opener, state_dir: str, *, num_workers: int = 8, tim
 def crawl_manifest(roots: DataFrame, opener, state_dir: str, **kw) -> DataFrame:
     """The crawl's manifest rows in discovery-order columns."""
     return crawl(roots, opener, state_dir, **kw).select(*MANIFEST_COLUMNS)
+
+
+def failed_listings(roots: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Listing pages a crawl could not read, per root that needed them.
+
+    ``fetched`` is a crawl's stored pages (url, http_status, html, error,
+    attempts).  A root page counts for its root; a directory page counts for
+    each root whose (answered) root page lists that directory.  One row per
+    (root_id, url) whose fetch got no answer or a status other than 200.
+    Columns: root_id, level ('root' or 'directory'), url, http_status,
+    error, attempts.
+    """
+    usable = crawlable_roots(roots)
+    pages = fetched.dropDuplicates(["url"])
+    bad = pages.where(F.col("http_status").isNull() | (F.col("http_status") != 200)) \
+        .select("url", "http_status", "error", "attempts")
+    root_level = usable.select("root_id", F.col("base_url").alias("url")).join(bad, "url") \
+        .withColumn("level", F.lit("root"))
+    dirs = root_directory_rows(usable.select("root_id", "base_url"), answered_pages(pages))
+    dir_level = dirs.select("root_id", F.col("dir_url").alias("url")).distinct().join(bad, "url") \
+        .withColumn("level", F.lit("directory"))
+    return root_level.unionByName(dir_level).select("root_id", "level", "url", "http_status", "error", "attempts")

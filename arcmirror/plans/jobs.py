@@ -23,7 +23,7 @@ from ..streaming import logs as stream_logs
 from ..streaming import manifest as streams
 from ..streaming import mirror as stream_mirrors
 from . import mirror
-from .crawl import crawl_manifest
+from .crawl import crawl, crawl_manifest, failed_listings
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -205,6 +205,14 @@ def crawl_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl_manifest(read_table(spark, tables_dir, "archive_roots"), page_host, state)
 
 
+def failed_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawl every root (replayed) and report, per root, the listings that failed."""
+    state, page_host, _, _ = _replay(spark, tables_dir, "failed-listings")
+    registered = read_table(spark, tables_dir, "archive_roots")
+    crawl(registered, page_host, state)
+    return failed_listings(registered, spark.read.parquet(f"{state}/pages"))
+
+
 def _pending_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     r, p, listing = _tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing")
     tasks = stored(planning.planned_tasks(r, p), spark, "planned-tasks")

@@ -23,6 +23,7 @@ CASES = {
     "root_directories": (jobs.root_directories_job, manifest.ROOT_DIRECTORIES_SQL),
     "fetch_pages": (jobs.fetch_pages_job, manifest.FETCH_PAGES_SQL),
     "crawl_manifest": (jobs.crawl_manifest_job, manifest.CRAWL_MANIFEST_SQL),
+    "failed_listings": (jobs.failed_listings_job, manifest.FAILED_LISTINGS_SQL),
     "plan_destinations": (jobs.plan_destinations_job, planning.PLAN_DESTINATIONS_SQL),
     "limit_tasks": (jobs.limit_tasks_job, planning.LIMIT_TASKS_SQL),
     "unsafe_destinations": (jobs.unsafe_destinations_job, planning.UNSAFE_DESTINATIONS_SQL),
