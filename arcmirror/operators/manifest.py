@@ -69,7 +69,11 @@ def root_directories(roots: DataFrame, pages: DataFrame) -> DataFrame:
 
     Columns: root_id, dir_pos, directory, dir_url, listed, fetched_at.
     """
-    good = latest_good_pages(pages)
+    return root_directories_from(roots, latest_good_pages(pages))
+
+
+def root_directories_from(roots: DataFrame, good: DataFrame) -> DataFrame:
+    """``root_directories`` from an already chosen page table (url, fetched_at, hrefs)."""
     dirs = root_directory_rows(valid_roots(roots).select("root_id", "base_url"), good)
     listed = good.select(F.col("url").alias("dir_url"), "fetched_at")
     return dirs.join(listed, "dir_url", "left").select(

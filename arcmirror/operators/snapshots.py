@@ -19,8 +19,12 @@ from .links import ANCHORS_SQL
 
 
 def is_ok_fetch(status: Column, html: Column) -> Column:
-    """A usable listing: HTTP 200 with a body (an empty body still counts)."""
-    return F.coalesce((status == 200) & html.isNotNull(), F.lit(False))
+    """A usable listing: HTTP 200 with a body (an empty body still counts).
+
+    Null (no status) where used as a filter, so the predicate reaches the
+    Parquet scan; wrap it in ``coalesce(.., false)`` where it is output.
+    """
+    return (status == 200) & html.isNotNull()
 
 
 def _latest(pages: DataFrame, fields: list[str]) -> DataFrame:
@@ -56,7 +60,7 @@ def latest_page_snapshots(pages: DataFrame) -> DataFrame:
 
     Columns: url, page_id, fetched_at, http_status, ok, fetches, last_ok_at.
     """
-    ok = is_ok_fetch(F.col("http_status"), F.col("html"))
+    ok = F.coalesce(is_ok_fetch(F.col("http_status"), F.col("html")), F.lit(False))
     narrow = pages.select("url", "page_id", "fetched_at", "http_status", ok.alias("ok"))
     order = F.struct("fetched_at", "page_id")
     return narrow.groupBy("url").agg(

@@ -56,14 +56,22 @@ def listing_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.listing_changes(read_table(spark, tables_dir, "index_pages"))
 
 
+def _good_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL's latest successful page with its hrefs, stored once: the
+    manifest reads it for root pages and again for directory pages."""
+    pages = read_table(spark, tables_dir, "index_pages")
+    return stored(snapshots.latest_good_pages(pages), spark, "latest-pages")
+
+
 def manifest_from_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r, p = _tables(spark, tables_dir, "archive_roots", "index_pages")
-    return manifest.manifest_from_snapshots(r, p)
+    r = read_table(spark, tables_dir, "archive_roots")
+    return manifest.manifest_with_settings(manifest.crawlable_roots(r), _good_pages(spark, tables_dir)) \
+        .select(*manifest.MANIFEST_COLUMNS)
 
 
 def root_directories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r, p = _tables(spark, tables_dir, "archive_roots", "index_pages")
-    return manifest.root_directories(r, p)
+    r = read_table(spark, tables_dir, "archive_roots")
+    return manifest.root_directories_from(r, _good_pages(spark, tables_dir))
 
 
 # --- Roots --------------------------------------------------------------------
@@ -82,9 +90,15 @@ def duplicate_roots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Planning and inventory ---------------------------------------------------
 
+def _planned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned tasks of the valid roots, with their settings."""
+    r = read_table(spark, tables_dir, "archive_roots")
+    return planning.plan_manifest(manifest.manifest_with_settings(roots.valid_roots(r),
+                                                                 _good_pages(spark, tables_dir)))
+
+
 def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r, p = _tables(spark, tables_dir, "archive_roots", "index_pages")
-    return planning.plan_destinations(r, p)
+    return _planned(spark, tables_dir).select(*planning.PLAN_COLUMNS)
 
 
 def _plan_once(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,8 +228,8 @@ def failed_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_with_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r, p, listing = _tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing")
-    tasks = stored(planning.planned_tasks(r, p), spark, "planned-tasks")
+    r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
+    tasks = stored(_planned(spark, tables_dir), spark, "planned-tasks")
     return planning.pending_transfers(tasks, inv.scan_inventory(listing, r))
 
 

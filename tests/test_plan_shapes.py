@@ -51,3 +51,11 @@ def test_results_ignore_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_fetch_filter_reaches_the_scan(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    from arcmirror.operators.manifest import manifest_from_snapshots
+    roots, pages = (jobs.read_table(spark, tables, n) for n in ("archive_roots", "index_pages"))
+    plan = _plan(manifest_from_snapshots(roots, pages))
+    assert "PushedFilters: [IsNotNull(http_status), EqualTo(http_status,200), IsNotNull(html)]" in plan
