@@ -30,9 +30,15 @@ NON_MARKUP = (r"(?is)<!--.*?(?:-->|\z)"
               r"|<script(?=[\s/>]).*?(?:</script\s*>|\z)"
               r"|<style(?=[\s/>]).*?(?:</style\s*>|\z)")
 
-# A start tag: a name starting with a letter, then anything up to '>' where
-# quoted strings may hold '>' characters.
-START_TAG = r"""<[a-zA-Z][^\s/>\x00]*(?:[^>"']*(?:"[^"]*"|'[^']*'))*[^>"']*>"""
+# A start tag, read the way a tolerant HTML parser reads it: a name starting
+# with a letter, then attributes -- a name after whitespace, '/' or a quote,
+# optionally '=' and a value that is quoted only when it starts with a quote
+# (so a quoted value may hold '>') -- and a closing '>' or '/>'.  Possessive
+# quantifiers keep a long unterminated tag from backtracking.
+START_TAG = (r"""<[a-zA-Z][^\s/>\x00]*+"""
+             r"""(?:[\s/]*+(?:(?<=['"\s/])[^\s/>][^\s/=>]*+"""
+             r"""(?:\s*+=++\s*+(?:'[^']*+'|"[^"]*+"|(?!['"])[^>\s]*+)\s*+)?+(?:\s|/(?!>))*+)*+)?+"""
+             r"""\s*+/?>""")
 
 # An anchor start tag: the tag name is exactly 'a', in either case.
 ANCHOR_TAG = r"^<[aA](?:[\s/>])"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.html import ANCHOR_TAG, START_TAG, page_hrefs
+from ..functions.html import ANCHOR_TAG, page_hrefs
 from ..sources.tables import distinct_pages
 
 # The mirror's shipped defaults: the keyword a file link must contain, and
@@ -98,6 +98,10 @@ def _lit(text: str) -> str:
 
 _NON_MARKUP_RE2 = (r"(?is)<!--.*?(?:-->|\z)|<script[\s/>].*?(?:</script\s*>|\z)"
                    r"|<style[\s/>].*?(?:</style\s*>|\z)")
+# Start tags for RE2: a quote opens a quoted region anywhere inside the tag.
+# This reads every stored page as the tolerant pattern does; they differ only
+# on a quote inside a bare attribute value.
+_START_TAG_RE2 = r"""<[a-zA-Z][^\s/>\x00]*(?:[^>"']*(?:"[^"]*"|'[^']*'))*[^>"']*>"""
 _ATTRIBUTE_RE2 = r"""(?s)[\s'"/]([^\s/>][^\s/=>]*(?:\s*=+\s*(?:'[^']*'|"[^"]*"|[^'"\s>][^>\s]*)?)?)"""
 
 ANCHORS_SQL = f"""
@@ -108,7 +112,7 @@ pages_once AS (
 tags AS (
     SELECT page_id, url, http_status,
            list_filter(regexp_extract_all(regexp_replace(html, {_lit(_NON_MARKUP_RE2)}, ' ', 'g'),
-                                          {_lit(START_TAG)}, 0),
+                                          {_lit(_START_TAG_RE2)}, 0),
                        lambda t: regexp_matches(t, {_lit(ANCHOR_TAG)})) AS anchors
     FROM pages_once WHERE html IS NOT NULL AND html <> ''
 ),

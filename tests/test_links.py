@@ -36,6 +36,8 @@ HTML_FORMS = [
     ('<a href="x" href>', [None]),
     ('<a href="&lt;&#x41;&amp&quot;">', ['<A&"']),
     ('<a/href="q">', ["q"]),
+    ('<a href= href=">" href="">', ['href="']),
+    ('<a href=x"y" title=">">', ['x"y"']),
     ("", []),
     (None, []),
 ]
