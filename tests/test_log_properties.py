@@ -61,7 +61,7 @@ def sequential_parse(files: dict[str, list[tuple[int, str]]]):
     return records, quarantine
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(log_file(), min_size=1, max_size=3), st.randoms(use_true_random=False))
 def test_parse_matches_sequential_parser(spark, logs, rng):
     files = {f"node-{i}/mirror.log": lines for i, lines in enumerate(logs)}
