@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 from ..functions.paths import folder_prefix, folder_prefixes
 from .common import bounded_broadcast
 from .manifest import VALID_ROOTS
-from .planning import PLAN_CTE, PLAN_SELECT, TASK_KEY, safe_tasks
+from .planning import PLAN_CTE, PLAN_SELECT, safe_tasks
 from .roots import valid_roots
 
-INVENTORY_COLUMNS = ["root_id", "rel_path", "is_dir", "size_bytes"]
-
-
 def scan_inventory(listing: DataFrame, roots: DataFrame) -> DataFrame:
     """For each valid root, the relative paths a storage listing holds under
     its download folder.
@@ -127,10 +124,6 @@ def mirror_progress_by_directory(tasks: DataFrame, inventory: DataFrame) -> Data
     return counted.withColumn("missing", F.col("files") - F.col("present"))
 
 
-def with_task_key(df: DataFrame) -> DataFrame:
-    return df.select(*TASK_KEY, *[c for c in df.columns if c not in TASK_KEY])
-
-
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 INVENTORY_CTE = f"""{PLAN_CTE},

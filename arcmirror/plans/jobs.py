@@ -18,7 +18,7 @@ from ..operators.fetch import fetch_pages
 from ..session import new_run_dir, stored
 from ..sources.openers import ReplayFiles, ReplayPages
 from ..sources.storage import Storage
-from ..sources.tables import distinct_listing, read_table
+from ..sources.tables import read_table
 from ..streaming import logs as stream_logs
 from ..streaming import manifest as streams
 from ..streaming import mirror as stream_mirrors
@@ -162,10 +162,6 @@ def stale_mirror_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.stale_mirror_files(_plan(spark, tables_dir), listing, r, served)
 
 
-def distinct_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_listing(read_table(spark, tables_dir, "mirror_listing"))
-
-
 # --- Mirror logs ----------------------------------------------------------------
 
 def _parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ scheme.  With a mount, every URI is rebased under one shared folder as
 for dry runs and for tests, while the URIs in plans, ledgers and listings
 stay exactly as configured.
 
-Instances hold only strings, so they pickle cheaply to executors; the
-filesystem object is created lazily on each executor.
+Instances hold only the mount string, so they pickle cheaply to executors;
+filesystem objects are created where they are used.
 
 Writes are atomic: bytes go to a unique dot-prefixed temporary file in the
 destination folder, which is renamed over the destination only after the
@@ -34,14 +34,6 @@ class ShortBody(IOError):
 class Storage:
     def __init__(self, mount: str | None = None):
         self.mount = mount.rstrip("/") if mount else None
-        self._fs = None
-
-    def __getstate__(self):
-        return {"mount": self.mount}
-
-    def __setstate__(self, state):
-        self.mount = state["mount"]
-        self._fs = None
 
     # -- resolving ---------------------------------------------------------
     def local_path(self, uri: str) -> str | None:

@@ -1,10 +1,10 @@
 """Reading the stored mirror tables.
 
 Each table is one Parquet dataset named after the table inside a folder.
-Whole-row copies are documented for ``index_pages`` (same ``page_id``),
-``mirror_listing`` (same ``path``) and ``mirror_log`` (same ``log_path`` and
-``line_no``); the ``distinct_*`` helpers remove them on those keys, which
-Spark plans as a partial (map-side) aggregation before the shuffle.
+Index page fetches can be delivered twice as whole rows (same ``page_id``);
+``distinct_pages`` removes the copies.  Storage listings and log lines can
+repeat too: the inventory aggregations are unaffected by repeats, and the
+log parser removes copies on its own partitioning.
 """
 
 from __future__ import annotations
@@ -22,13 +22,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Index page fetches with whole-row copies removed."""
     return pages.dropDuplicates(["page_id"])
-
-
-def distinct_listing(listing: DataFrame) -> DataFrame:
-    """Storage listing rows with whole-row copies removed."""
-    return listing.dropDuplicates(["path"])
-
-
-def distinct_log_lines(lines: DataFrame) -> DataFrame:
-    """Log lines with shipper-repeated copies removed."""
-    return lines.dropDuplicates(["log_path", "line_no"])
