@@ -110,3 +110,28 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         out = mix(out[:len(out) - step] * np.uint64(3) + mix(out[step:], size)) if len(out) > step else out[:0]
         size += step
     return out
+
+
+def sliding(reduce, values: np.ndarray, width: int) -> np.ndarray:
+    """``reduce`` (np.minimum or np.maximum) over each ``width`` values in a row."""
+    size, out = 1, values
+    while size < width:
+        step = min(size, width - size)
+        out = reduce(out[:-step], out[step:]) if len(out) > step else out[:0]
+        size += step
+    return out
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each document's kept words, joined by one space."""
+    chosen = np.flatnonzero(keep)
+    rows = words.rows[chosen]
+    gap = np.zeros(len(chosen), np.int64)
+    gap[1:] = rows[1:] == rows[:-1]
+    lengths = words.ends[chosen] - words.starts[chosen]
+    ends = np.cumsum(lengths + gap)
+    out = np.full(int(ends[-1]) if len(ends) else 0, 32, np.uint8)
+    inner = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[inner + np.repeat(ends - lengths, lengths)] = words.data[inner + np.repeat(words.starts[chosen], lengths)]
+    bounds = np.concatenate([[0], ends])[np.searchsorted(rows, np.arange(len(words.first)))].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(out)]).cast(pa.string())
