@@ -90,7 +90,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         found = stored(texts.mapInArrow(
             lambda batches, length=length, before=before: chosen_windows(batches, window, length, before),
             "hash long, check long, row long, pos int"), "passage-windows")
-        repeated = found.groupBy("hash", "check").count().where("count > 1").drop("count")
+        # Stored, so that both sides of the join are plain shuffles and a
+        # passage with a large share of all rows can be split over tasks.
+        repeated = stored(found.groupBy("hash", "check").count().where("count > 1").drop("count"), "passage-repeats")
         hits = stored(found.join(repeated, ["hash", "check"]).groupBy("row").agg(F.collect_set("pos").alias("hits")),
                       "passage-hits")
         before = length
