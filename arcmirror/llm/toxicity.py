@@ -78,18 +78,20 @@ def fit(found: np.ndarray, first: np.ndarray, labels: np.ndarray, change: tuple[
 
     ``change``: for each swapped text, the row, feature and sign (+1 gained, -1
     lost) of what the swap changes."""
-    ids, columns, seen = np.unique(found, return_inverse=True, return_counts=True)
     rate = labels.mean() if len(labels) else 0.0
-    toxic = np.bincount(columns, np.repeat(labels, np.diff(first)), len(ids))
+    seen, toxic = np.zeros(2**BITS), np.zeros(2**BITS)
+    for k in range(len(labels)):
+        own = found[first[k]:first[k + 1]]
+        seen[own] += 1
+        toxic[own] += labels[k]
     surprise = np.abs(toxic - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     common = np.flatnonzero((seen >= LEAST_ROWS) & (surprise >= LEAST_SURPRISE))
-    place = np.full(len(ids) + 1, -1)
+    place = np.full(2**BITS, -1, np.int32)
     place[common] = np.arange(len(common))
-    rows, columns = np.repeat(np.arange(len(labels)), np.diff(first)), place[columns]
-    rows, columns = rows[columns >= 0], columns[columns >= 0]
-    at = np.searchsorted(ids[common], change[1])
-    known = np.append(ids[common], -1)[np.minimum(at, len(common))] == change[1]
-    c_rows, c_columns, c_signs = change[0][known], at[known], change[2][known]
+    used = np.flatnonzero(place[found] >= 0)
+    rows, columns = np.searchsorted(first, used, "right") - 1, place[found[used]]
+    known = place[change[1]] >= 0
+    c_rows, c_columns, c_signs = change[0][known], place[change[1][known]], change[2][known]
     n, size = max(len(labels), 1), len(common) + 1
     weights, mean, spread = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
@@ -102,19 +104,24 @@ def fit(found: np.ndarray, first: np.ndarray, labels: np.ndarray, change: tuple[
         slope[:-1] += shrink * weights[:-1]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    return Model(ids[common], weights[:-1].astype(np.float32), float(weights[-1]))
+    return Model(common, weights[:-1].astype(np.float32), float(weights[-1]))
 
 
 def sample_features(batches) -> Iterator[pa.RecordBatch]:
-    """Features of labelled texts as they are and with identity terms swapped."""
+    """Features of labelled texts, and those that swapping identity terms adds
+    or takes away."""
     terms = {term for group in IDENTITY_TERMS for term in group}
     for batch in slices(batches):
         texts = batch.column("text").fill_null("").to_pylist()
         swapped = [swap_terms(t) if not terms.isdisjoint(t.lower().split()) else t for t in texts]
-        out = {"label": batch.column("label")}
-        for name, side in (("found", texts), ("swapped", swapped)):
+        keys = []
+        for side in (texts, swapped):
             found, first = features(pa.array(side, pa.string()))
-            out[name] = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found, pa.int32()))
+            keys.append(np.repeat(np.arange(len(texts)), np.diff(first)) << BITS | found)
+        out = {"label": batch.column("label")}
+        for name, own in (("found", keys[0]), ("gained", np.setdiff1d(keys[1], keys[0], True)), ("lost", np.setdiff1d(keys[0], keys[1], True))):
+            first = np.searchsorted(own >> BITS, np.arange(len(texts) + 1))
+            out[name] = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(own & (2**BITS - 1), pa.int32()))
         yield pa.record_batch(out)
 
 
@@ -124,17 +131,18 @@ def train(labelled: DataFrame) -> Model:
     sample = (labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
     rows = (sample.select("text", "label").repartition(sample.sparkSession.sparkContext.defaultParallelism)
-            .mapInArrow(sample_features, "label int, found array<int>, swapped array<int>").toArrow().combine_chunks())
+            .mapInArrow(sample_features, "label int, found array<int>, gained array<int>, lost array<int>").toArrow())
     labels = rows["label"].to_numpy().astype(float)
-    lists = [rows[name].combine_chunks() for name in ("found", "swapped")]
-    (found, first), (other, other_first) = [
-        (x.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy())])) for x in lists]
-    before = np.repeat(np.arange(len(labels)), np.diff(first)) << BITS | found
-    after = np.repeat(np.arange(len(labels)), np.diff(other_first)) << BITS | other
-    gained, lost = np.setdiff1d(after, before, True), np.setdiff1d(before, after, True)
-    keys = np.concatenate([gained, lost])
-    signs = np.concatenate([np.ones(len(gained)), -np.ones(len(lost))])
-    return fit(found, first, labels, (keys >> BITS, keys & (2**BITS - 1), signs))
+
+    def lists(name: str) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.concatenate([c.value_lengths().to_numpy() for c in rows[name].chunks] or [np.zeros(0, np.int64)])
+        return np.concatenate([c.flatten().to_numpy() for c in rows[name].chunks] or [np.zeros(0, np.int32)]), sizes
+
+    (found, sizes), (gained, more), (lost, less) = lists("found"), lists("gained"), lists("lost")
+    index = np.arange(len(labels))
+    change = (np.concatenate([np.repeat(index, more), np.repeat(index, less)]), np.concatenate([gained, lost]),
+              np.repeat([1.0, -1.0], [len(gained), len(lost)]))
+    return fit(found, np.concatenate([[0], np.cumsum(sizes)]), labels, change)
 
 
 def score_documents(documents: DataFrame, model: Model) -> DataFrame:
