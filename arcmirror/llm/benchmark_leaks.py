@@ -26,7 +26,9 @@ from arcmirror.sources.tables import read_table
 #: Items with fewer words identify nothing and are not searched.
 LEAST_WORDS = 5
 #: Walks with different random bits, samples of each, and positions a sample.
-WALKS, SAMPLES, POSITIONS = 2, 14, 3
+#: The positions of a sample come from different parts of the walk, so that a
+#: repeated or frequent word makes no key by itself.
+WALKS, SAMPLES, POSITIONS = 2, 20, 4
 #: Benchmark items handed to every task at a time.
 BLOCK = 20_000
 
@@ -36,6 +38,7 @@ def walk_keys(hashes: np.ndarray, starts: np.ndarray, steps: int) -> Iterator[np
     padded = np.concatenate([hashes, np.zeros(steps + 1, np.uint64)])
     for walk in range(WALKS):
         picks = np.random.default_rng([steps, walk]).integers(0, steps, (SAMPLES, POSITIONS))
+        picks = (np.arange(POSITIONS) * steps + picks) // POSITIONS
         seen, at = {}, starts
         for step in range(int(picks.max()) + 1):
             if step % 64 == 0:
