@@ -1,7 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their n-gram sets.
 
-All sets follow one global order of n-grams, frequent ones last.  Two similar
-sets share an n-gram among the first tenth of that order, so sets without such
+All sets follow one global order of n-grams, frequent ones last.  At most one
+in ten n-grams of two similar sets is in only one of them, so among the first
+third of that order there are three in a row that both share.  Sets without such
 a partner are done; the rest fall into blocks that no similar pair crosses.
 Within a block, a prefix tree stores the ordered sets.  Each set walks the tree
 once: sets with a common start share the overlap counted so far, and a subtree
@@ -69,18 +70,22 @@ def frequent_grams(batches, words: int) -> Iterator[pa.RecordBatch]:
 
 
 def describe_sets(batches, words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, set id, and the n-grams that a similar set shares."""
+    """Each document's set size and set id, and the hashes of all three n-grams
+    in a row among those of which a similar set shares one.
+
+    With at most d = n / 9 differences, the first 3 d + 3 n-grams of the union
+    hold at least 2 d + 3 common ones in at most d + 1 runs: one run has three."""
     for batch in slices(batches):
         keys, first = ordered_sets(batch.column("text"), words, frequent)
         sizes = np.diff(first)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys.view(np.uint64), 3))])
         ids = mix(sums[first[1:]] - sums[first[:-1]], 4).view(np.int64)
-        heads = np.where(sizes >= LEAST_SIZE, sizes // 10 + 1, 0)
+        heads = np.where(sizes >= LEAST_SIZE, sizes // 9 * 3 + 1, 0)
         ends = np.cumsum(heads)
-        at = np.arange(int(heads.sum())) + np.repeat(first[:-1] - ends + heads, heads)
+        runs = window_hashes(keys.view(np.uint64), 3).view(np.int64)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "row": batch.column("row"), "n": sizes.astype(np.int64), "set_id": ids,
-            "head": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(keys[at]))})
+            "head": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(runs[_ranges(first[:-1], heads)]))})
 
 
 def full_sets(batches, words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
