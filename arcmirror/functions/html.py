@@ -13,14 +13,16 @@ the JVM (no Python worker) and scales with the page table:
    attribute is unquoted and its character references decoded.  A bare
    ``href`` without a value, or no ``href`` at all, gives null.
 
-Character references: ``&amp; &lt; &gt; &quot; &apos; &nbsp;`` (with the
-semicolon; the first four and ``&nbsp`` also without it) and numeric
-references (``&#47;``, ``&#x2F;``) are decoded.  Other named references are
-kept as written.
+All character references of HTML are decoded, by its rules for attribute
+values: numeric ones of any length, and named ones; those names that need no
+semicolon count without it unless a letter, a digit or ``=`` follows.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,14 +53,14 @@ ATTRIBUTE_NAME = r"^([^\s/>][^\s/=>]*)"
 ATTRIBUTE_VALUE = r"(?s)^[^\s/>][^\s/=>]*\s*=+\s*(.*)$"
 HAS_VALUE = r"^[^\s/>][^\s/=>]*\s*="
 
-# Pieces of a value with character references: numeric references, the
-# named references we decode, runs of plain text, and lone ampersands.
-REFERENCE_PIECES = (r"&#[0-9]{1,8};?|&#[xX][0-9a-fA-F]{1,7};?"
-                    r"|&(?:amp|lt|gt|quot|apos|nbsp);|&(?:amp|lt|gt|quot|nbsp)(?![a-zA-Z0-9])"
-                    r"|[^&]+|&")
+# Pieces of a value with character references: numeric and named references,
+# runs of plain text, and lone ampersands.
+REFERENCE_PIECES = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))|[^&]+|&"
 
-# Named character references decoded, as name -> character.
-NAMED_REFERENCES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+# Numeric references to these control characters mean the characters that
+# windows-1252 has in their place.
+CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+WINDOWS = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xA0))
 
 
 def strip_non_markup(html: Column) -> Column:
@@ -73,19 +75,18 @@ def anchor_tags(html: Column) -> Column:
 
 
 def _decode_piece(piece: Column) -> Column:
-    name = F.regexp_extract(piece, r"^&([a-z]+);?$", 1)
-    digits = F.regexp_extract(piece, r"^&#([0-9]+);?$", 1)
-    hexdigits = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]+);?$", 1)
-    code = F.when(digits != "", F.conv(digits, 10, 10)).when(hexdigits != "", F.conv(hexdigits, 16, 10)) \
-        .cast("int")
+    digits = F.regexp_extract(piece, r"^&#0*([0-9]+);?$", 1)
+    hexdigits = F.regexp_extract(piece, r"^&#[xX]0*([0-9a-fA-F]+);?$", 1)
+    code = (F.when(F.length(F.concat(digits, hexdigits)) > 7, F.lit(0x110000))
+            .when(digits != "", F.conv(digits, 10, 10).cast("int"))
+            .when(hexdigits != "", F.conv(hexdigits, 16, 10).cast("int")))
     # NUL, surrogates and values past U+10FFFF decode to the replacement character.
     invalid = (code == 0) | code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
     as_char = F.when(invalid, F.lit("\ufffd")).otherwise(F.coalesce(
-        F.call_function("reflect", F.lit("java.lang.Character"), F.lit("toString"), code),
+        F.translate(F.call_function("reflect", F.lit("java.lang.Character"), F.lit("toString"), code), CONTROLS, WINDOWS),
         F.lit("\ufffd")))
-    named = F.lit(None).cast("string")
-    for key, char in NAMED_REFERENCES.items():
-        named = F.when(name == key, F.lit(char)).otherwise(named)
+    names = F.from_json(F.lit(json.dumps(html5)), "map<string,string>")
+    named = F.when(piece.rlike("^&[a-zA-Z]"), F.try_element_at(names, F.substring(piece, 2, 64)))
     return (F.when(piece.startswith("&#") & (code.isNotNull()), as_char)
             .when(piece.startswith("&") & named.isNotNull(), named)
             .otherwise(piece))

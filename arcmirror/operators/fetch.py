@@ -24,6 +24,10 @@ _ARROW_SCHEMA = pa.schema([("url", pa.string()), ("http_status", pa.int32()), ("
                            ("error", pa.string()), ("attempts", pa.int32())])
 
 
+#: Page bodies that a task holds before it passes them on.
+PAGES_HELD = 50
+
+
 def _decode(answer) -> str | None:
     if answer.text is not None or answer.chunks is None:
         return answer.text
@@ -47,7 +51,7 @@ def _fetch_partition(client, timeout: float, retries: int, retry_delay: float, b
                     break
                 except NoAnswer as err:
                     error = str(err)
-                except OSError as err:
+                except Exception as err:
                     error = f"no_response: {err}"
                 if attempt < retries and retry_delay > 0:
                     time.sleep(retry_delay)
@@ -55,6 +59,9 @@ def _fetch_partition(client, timeout: float, retries: int, retry_delay: float, b
                 error = "no_response: no attempts allowed"
             out.append({"url": row["url"], "http_status": status, "html": html,
                         "error": error, "attempts": attempts})
+            if len(out) == PAGES_HELD:
+                yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
+                out = []
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 

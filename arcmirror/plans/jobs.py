@@ -291,23 +291,23 @@ def ledger_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Streams ------------------------------------------------------------------
 # The stored table's file is read as a file stream (new files dropped into
-# the folder later are picked up by the next run from the same checkpoint).
+# the folder later are picked up by the next run with the same ``folder``).
 
-def stream_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "stream-manifest")
+def stream_manifest_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_run_dir(spark, "stream-manifest")
     pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
     return streams.stream_manifest(spark, pages, read_table(spark, tables_dir, "archive_roots"), folder)
 
 
-def stream_pending_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "stream-pending")
+def stream_pending_transfers_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_run_dir(spark, "stream-pending")
     pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
     r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
     return streams.stream_pending_transfers(spark, pages, r, listing, folder)
 
 
-def stream_log_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = new_run_dir(spark, "stream-log-audit")
+def stream_log_audit_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_run_dir(spark, "stream-log-audit")
     lines = streams.table_stream(spark, tables_dir, "mirror_log.parquet")
     return stream_logs.stream_log_audit(spark, lines, folder)[0]
 

@@ -18,8 +18,10 @@ replayed deterministically, without network access.
 
 from __future__ import annotations
 
+import http.client
 import re
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,18 +53,27 @@ def chunked(data: bytes, size: int = CHUNK) -> Iterator[bytes]:
 
 # --- real requests -----------------------------------------------------------
 
+def encoded_url(url: str) -> str:
+    """The URL as it goes over the wire: spaces and letters outside ASCII
+    percent-encoded (host names in IDNA); what is encoded already stays so."""
+    parts = urllib.parse.urlsplit(url)
+    host = parts.netloc if parts.netloc.isascii() else parts.netloc.encode("idna").decode()
+    return urllib.parse.urlunsplit(parts._replace(netloc=host, **{
+        name: urllib.parse.quote(getattr(parts, name), safe="%/:?@!$&'()*+,;=[]~") for name in ("path", "query", "fragment")}))
+
+
 class _UrlClient:
     def request(self, row: dict, n: int, timeout: float) -> Answer:
         url = row["url"] if "url" in row else row["file_url"]
         if url.startswith("file://") and url.endswith("/"):
             url = url + "index.html"
-        req = urllib.request.Request(url, headers={"Accept-Encoding": "identity"})
         try:
+            req = urllib.request.Request(encoded_url(url), headers={"Accept-Encoding": "identity"})
             resp = urllib.request.urlopen(req, timeout=timeout)
         except urllib.error.HTTPError as err:
             charset = err.headers.get_content_charset() if err.headers else None
             return Answer(err.code, _read_chunks(err), _length(err.headers), charset=charset)
-        except (urllib.error.URLError, OSError) as err:
+        except (OSError, ValueError, http.client.HTTPException) as err:
             raise NoAnswer(f"no_response: {err}") from err
         status = getattr(resp, "status", None) or 200
         return Answer(status, _read_chunks(resp), _length(resp.headers),

@@ -25,6 +25,22 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 _SCHEME = re.compile(r"^([a-zA-Z][a-zA-Z0-9+.-]*)://([^/]*)(.*)$")
+_LOCAL = re.compile(r"^file:(?://(?:localhost)?(?=/))?(?=/)")
+
+
+def local_folder(uri: str) -> str | None:
+    """The path that a plain path or ``file:`` URI names; None for other schemes."""
+    path = _LOCAL.sub("", uri)
+    return None if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/", path) else path
+
+
+def resolve(uri: str):
+    """The ``pyarrow.fs`` filesystem of a path or URI, and the path in it."""
+    from pyarrow import fs as pafs
+    path = local_folder(uri)
+    if path is not None:
+        return pafs.LocalFileSystem(), os.path.abspath(path)
+    return pafs.FileSystem.from_uri("s3://" + uri[len("s3a://"):] if uri.startswith("s3a://") else uri)
 
 
 class ShortBody(IOError):
@@ -37,9 +53,14 @@ class Storage:
 
     # -- resolving ---------------------------------------------------------
     def local_path(self, uri: str) -> str | None:
-        """The local path of ``uri`` under the mount (None without a mount)."""
+        """The local path of ``uri`` under the mount (None without a mount, or
+        when the mount is on another kind of filesystem)."""
+        return local_folder(self.rebased(uri)) if self.mount is not None else None
+
+    def rebased(self, uri: str) -> str:
+        """``uri`` under the mount, or as it is without one."""
         if self.mount is None:
-            return None
+            return uri
         m = _SCHEME.match(uri)
         if m:
             scheme, authority, path = m.groups()
@@ -47,11 +68,7 @@ class Storage:
         return f"{self.mount}/_local/{uri.lstrip('/')}"
 
     def _pyarrow(self, uri: str):
-        from pyarrow import fs as pafs
-        m = _SCHEME.match(uri)
-        target = uri if not m or m.group(1) != "s3a" else "s3://" + uri[len("s3a://"):]
-        filesystem, path = pafs.FileSystem.from_uri(target)
-        return filesystem, path
+        return resolve(self.rebased(uri))
 
     # -- queries -----------------------------------------------------------
     def exists(self, uri: str) -> bool:
@@ -166,6 +183,8 @@ def _mtime(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, tz=timezone.utc)
 
 
+#: Entries that a listing task passes on at a time.
+LISTING_ROWS = 10_000
 LISTING_SCHEMA = "path string, is_dir boolean, size_bytes long, modified_at timestamp"
 
 
@@ -178,6 +197,9 @@ def _list_partition(storage: Storage, recursive: bool, batches):
         for folder in batch.column("folder").to_pylist():
             for path, is_dir, size, mtime in storage.list_tree(folder, recursive=recursive):
                 rows.append({"path": path, "is_dir": is_dir, "size_bytes": size, "modified_at": mtime})
+                if len(rows) == LISTING_ROWS:
+                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                    rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 

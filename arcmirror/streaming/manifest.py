@@ -81,13 +81,15 @@ def _run(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 def table_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
                  files_per_batch: int = 1) -> DataFrame:
-    """Rows of the Parquet files in ``source_dir`` (those matching the glob
-    ``pattern``) as a stream, taking ``files_per_batch`` files per
+    """Rows of the Parquet files in ``source_dir`` (with ``pattern``: those of the
+    file or folder that it names) as a stream, taking ``files_per_batch`` files per
     micro-batch in the order the files appear."""
-    batch, stream = spark.read, spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    path = source_dir
     if pattern:
-        batch, stream = batch.option("pathGlobFilter", pattern), stream.option("pathGlobFilter", pattern)
-    return stream.schema(batch.parquet(source_dir).schema).parquet(source_dir)
+        # As a glob, the last letter in brackets, the path may name one file or a folder of part files.
+        path = f"{source_dir.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]"
+    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.schema(spark.read.parquet(path).schema).parquet(path)
 
 
 def stream_manifest(spark: SparkSession, pages: DataFrame, roots: DataFrame, folder: str,

@@ -4,8 +4,8 @@ the roots whose pages changed and copy them with retries.
 Each micro-batch merges its fetches into the pages table, recomputes the
 planned tasks of the affected roots, keeps those not yet present in the
 mirror (stored listing plus a live listing of the download folders), safe,
-first at their destination and not already failed in an earlier batch, and
-transfers them.  The batch's ledger rows are appended to the ledger log;
+and first at their destination, and transfers them.  A task that failed is
+still pending, so the next batch that touches its root tries it again.  The batch's ledger rows are appended to the ledger log;
 a replayed batch finds its finished files present and reports them
 'skipped'.
 """
@@ -13,10 +13,9 @@ a replayed batch finds its finished files present and reports them
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.manifest import manifest_with_settings
-from ..operators.planning import TASK_KEY, pending_transfers, plan_manifest
+from ..operators.planning import pending_transfers, plan_manifest
 from ..operators.roots import valid_roots
 from ..operators.transfer import LEDGER_SCHEMA, transfer_with_retry
 from ..plans.mirror import current_inventory
@@ -38,9 +37,6 @@ def stream_mirror(spark: SparkSession, pages: DataFrame, roots: DataFrame, file_
         group = usable.join(touched, "root_id", "left_semi")
         tasks = plan_manifest(manifest_with_settings(group, current))
         todo = pending_transfers(tasks, current_inventory(group, storage, listing))
-        failed_before = state.read_log(spark, ledger_path, LEDGER_SCHEMA, upto=batch_id - 1) \
-            .where(F.col("status") == "failed").select(*TASK_KEY, "file_url").distinct()
-        todo = todo.join(failed_before, [*TASK_KEY, "file_url"], "left_anti")
         moved = transfer_with_retry(todo, file_opener, storage, f"{folder}/transfers/batch={batch_id}",
                                     retry_delay=retry_delay)
         state.append_batch(moved, ledger_path, batch_id)

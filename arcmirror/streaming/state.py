@@ -15,26 +15,19 @@ keeping the newest two so that a replayed batch still finds its input.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
+from ..sources.storage import resolve
 
-def _filesystem(path: str):
-    from pyarrow import fs as pafs
-    if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*://", path) and not path.startswith("file://"):
-        return pafs.FileSystem.from_uri(path)
-    local = path[len("file://"):] if path.startswith("file://") else path
-    return pafs.LocalFileSystem(), os.path.abspath(local)
+_VERSION = re.compile(r"^v=(\d+)$")
 
 
 def committed_versions(path: str) -> list[int]:
     """Batch ids of the committed versions of the table at ``path``."""
     from pyarrow import fs as pafs
-    filesystem, root = _filesystem(path)
+    filesystem, root = resolve(path)
     try:
         infos = filesystem.get_file_info(pafs.FileSelector(root, allow_not_found=True))
     except FileNotFoundError:
@@ -75,7 +68,7 @@ class Versions:
         if len(newer) <= self.KEEP:
             return
         cutoff = newer[-self.KEEP]
-        filesystem, root = _filesystem(path)
+        filesystem, root = resolve(path)
         for version in [v for v in mine if v < cutoff]:
             filesystem.delete_dir(f"{root}/v={version}")
             mine.remove(version)
@@ -106,7 +99,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_log(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
     """All logged rows, optionally only of batches up to ``upto``."""
     from pyarrow import fs as pafs
-    filesystem, root = _filesystem(path)
+    filesystem, root = resolve(path)
     if filesystem.get_file_info(root).type == pafs.FileType.NotFound:
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, batch long").parquet(path)

@@ -4,6 +4,8 @@ nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from arcmirror.operators import inventory, links, logs, manifest, planning, roots, snapshots
@@ -48,7 +50,6 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, name, folder):
-    from conftest import data_root
-    tables = f"{data_root()}/{folder}"
+    tables = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     job, sql = CASES[name]
     assert_matches_sql(job(spark, tables), sql, tables)
