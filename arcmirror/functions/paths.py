@@ -17,6 +17,11 @@ def rel_path(directory: Column, name: Column) -> Column:
     return F.when(directory == "", name).otherwise(F.concat(directory, F.lit("/"), name))
 
 
+def directory_of(relative: Column) -> Column:
+    """The directory of a relative path: all before its last '/', '' without one."""
+    return relative.substr(F.lit(1), F.length(relative) - F.length(file_name(relative)) - 1)
+
+
 def folder_prefix(folder: Column) -> Column:
     """A folder with exactly one '/' appended unless it already ends with '/'."""
     return F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/")))

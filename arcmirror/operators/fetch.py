@@ -1,8 +1,9 @@
 """Fetching index pages on executors.
 
-The request table is hash-partitioned on the URL into ``num_workers``
-partitions; each partition's task requests its URLs one at a time, so at
-most ``num_workers`` requests are in flight for the whole job.  Results are
+Each partition's task requests its URLs one at a time.  The request table is
+hash-partitioned either on the URL into ``num_workers`` partitions, which
+bounds the requests in flight for the whole job, or on host and lane, which
+bounds them for each host while many hosts are read at once.  Results are
 written once to the run folder and re-read, so later actions reuse the
 fetched pages instead of requesting them again.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_code
 from ..sources.openers import NoAnswer
+from .common import with_lanes
 
 PAGE_RESULT_SCHEMA = "url string, http_status int, html string, error string, attempts int"
 _ARROW_SCHEMA = pa.schema([("url", pa.string()), ("http_status", pa.int32()), ("html", pa.string()),
@@ -65,10 +67,13 @@ def _fetch_partition(client, timeout: float, retries: int, retry_delay: float, b
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_SCHEMA)
 
 
-def fetch_pages(urls: DataFrame, opener, out_path: str, *, num_workers: int = 8,
+def fetch_pages(urls: DataFrame, opener, out_path: str, *, num_workers: int | None = 8,
                 timeout: float = 10.0, retries: int = 3, retry_delay: float = 0.0) -> DataFrame:
     """Fetch every distinct URL of ``urls`` (column ``url``).
 
+    At most ``num_workers`` requests are in flight.  None bounds each host
+    instead, by the smallest ``num_workers`` of its rows in ``urls``.
+
     One row per URL: http_status (null when no answer came), html (the body,
     also for error pages; null when no answer came), error (non-null exactly
     when there was no answer after ``retries`` attempts), attempts.
@@ -76,8 +81,13 @@ def fetch_pages(urls: DataFrame, opener, out_path: str, *, num_workers: int = 8,
     """
     spark = urls.sparkSession
     ship_code()
-    requests = opener.prepare(urls.select("url").where(F.col("url").isNotNull()).distinct(), "url")
-    spread = requests.repartition(max(int(num_workers), 1), "url")
+    urls = urls.where(F.col("url").isNotNull())
+    if num_workers is None:
+        asked = with_lanes(urls.select("url", "num_workers"), "url").select("url", "host", "lane").distinct()
+        spread = opener.prepare(asked, "url").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), "host", "lane")
+    else:
+        spread = opener.prepare(urls.select("url").distinct(), "url").repartition(max(int(num_workers), 1), "url")
     job = partial(_fetch_partition, opener.client(), float(timeout), int(retries), float(retry_delay))
     spread.mapInArrow(job, PAGE_RESULT_SCHEMA).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import host_of
+
 FAILURE_COLUMNS = ["root_id", "dir_pos", "directory", "file_pos", "file_url", "rel_path",
                    "status", "attempts", "error"]
 AUDIT_COLUMNS = ["root_id", "dir_pos", "file_pos", "event", "attempt", "level", "rel_path",
@@ -57,8 +59,7 @@ def host_request_load(ledger: DataFrame) -> DataFrame:
     failed attempts, downloads and bytes -- to check that politeness limits
     and retry budgets hold.  Columns: host, tasks, requests, failed_attempts,
     downloaded, bytes."""
-    host = F.lower(F.regexp_extract("file_url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    return ledger.withColumn("host", host).groupBy("host").agg(
+    return ledger.withColumn("host", host_of(F.col("file_url"))).groupBy("host").agg(
         F.count(F.lit(1)).alias("tasks"),
         F.sum("attempts").cast("bigint").alias("requests"),
         F.sum(F.coalesce(F.size("failures"), F.lit(0))).cast("bigint").alias("failed_attempts"),

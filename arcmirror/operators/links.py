@@ -48,9 +48,11 @@ def file_hrefs(hrefs: Column, file_filter: Column, suffix: Column) -> Column:
 
 
 def with_hrefs(pages: DataFrame) -> DataFrame:
-    """Distinct page fetches with their array of hrefs."""
-    return distinct_pages(pages).select(
-        "page_id", "url", "http_status", page_hrefs(F.col("html")).alias("hrefs"))
+    """Distinct page fetches with their array of hrefs.
+
+    Links are read before copies are dropped, so page bodies are not shuffled."""
+    return distinct_pages(pages.select(
+        "page_id", "url", "http_status", page_hrefs(F.col("html")).alias("hrefs")))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def list_directories(pages: DataFrame) -> DataFrame:
     Columns: page_id, url, dir_pos (rank among the page's kept links),
     directory (the href without leading and trailing '/').
     """
-    ok = with_hrefs(pages).where(F.col("http_status") == 200)
+    ok = with_hrefs(pages.where(F.col("http_status") == 200))
     return ok.select("page_id", "url", F.posexplode(directory_hrefs(F.col("hrefs"))).alias("dir_pos", "href")) \
         .select("page_id", "url", "dir_pos", directory_name(F.col("href")).alias("directory"))
 
@@ -81,7 +83,7 @@ def list_files(pages: DataFrame, file_filter: str = DEFAULT_FILE_FILTER,
     Columns: page_id, url, file_pos (rank among the page's kept links), href,
     file_url (the page URL followed directly by the href, unresolved).
     """
-    ok = with_hrefs(pages).where(F.col("http_status") == 200)
+    ok = with_hrefs(pages.where(F.col("http_status") == 200))
     kept = file_hrefs(F.col("hrefs"), F.lit(file_filter), F.lit(suffix))
     return ok.select("page_id", "url", F.posexplode(kept).alias("file_pos", "href")) \
         .select("page_id", "url", "file_pos", "href", F.concat("url", "href").alias("file_url"))

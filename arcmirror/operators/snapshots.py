@@ -99,12 +99,14 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     day, and the last fetch of each URL's earlier days -- a running maximum
     over one row per (url, day) -- covers each day's first fetch.  The entry
     arrays are attached with equi-joins on page_id, which has no hot key.
+    Both joins read one shuffle of entries, so each page is parsed once.
     """
-    ok = distinct_pages(pages.where(is_ok_fetch(F.col("http_status"), F.col("html"))))
-    entries = ok.select(
+    ok = pages.where(is_ok_fetch(F.col("http_status"), F.col("html")))
+    entries = distinct_pages(ok.select(
         "page_id",
-        F.array_distinct(F.filter(page_hrefs(F.col("html")), lambda h: h.isNotNull())).alias("entries"))
-    fetches = ok.select("url", "page_id", "fetched_at", F.date_trunc("day", "fetched_at").alias("day"))
+        F.array_distinct(F.filter(page_hrefs(F.col("html")), lambda h: h.isNotNull())).alias("entries")))
+    fetches = distinct_pages(ok.select("url", "page_id", "fetched_at")) \
+        .withColumn("day", F.date_trunc("day", "fetched_at"))
     within_day = Window.partitionBy("url", "day").orderBy("fetched_at", "page_id")
     local = fetches.withColumn("local_prev", F.lag("page_id").over(within_day))
     days = fetches.groupBy("url", "day").agg(F.max(F.struct("fetched_at", "page_id")).alias("last"))
@@ -117,13 +119,12 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     cur = entries.withColumnRenamed("entries", "cur")
     prev = entries.withColumnRenamed("page_id", "prev_page_id").withColumnRenamed("entries", "prev")
     pairs = steps.join(cur, "page_id").join(prev, "prev_page_id")
-    added = pairs.select("url", "page_id", "fetched_at",
-                         F.explode(F.array_except("cur", "prev")).alias("href"),
-                         F.lit("added").alias("change"))
-    removed = pairs.select("url", "page_id", "fetched_at",
-                           F.explode(F.array_except("prev", "cur")).alias("href"),
-                           F.lit("removed").alias("change"))
-    return added.unionByName(removed)
+
+    def changes(new: str, old: str, change: str) -> Column:
+        return F.transform(F.array_except(new, old), lambda h: F.struct(h.alias("href"), F.lit(change).alias("change")))
+
+    added, removed = changes("cur", "prev", "added"), changes("prev", "cur", "removed")
+    return pairs.select("url", "page_id", "fetched_at", F.inline(F.concat(added, removed)))
 
 
 # --- Reference SQL (DuckDB) -------------------------------------------------

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ..session import ship_code
 from ..sources.openers import NoAnswer
 from ..sources.storage import ShortBody
-from .common import bounded_broadcast
+from .common import with_lanes
 
 LEDGER_COLUMNS = ["root_id", "dir_pos", "file_pos", "file_url", "rel_path", "status", "attempts",
                   "bytes", "error", "finished_at", "failures"]
@@ -202,16 +202,6 @@ def _transfer_partition(client, storage, retry_delay: float, stop_after: int | N
         yield pa.RecordBatch.from_pylist(out, schema=_ARROW_LEDGER)
 
 
-def lanes(tasks: DataFrame) -> DataFrame:
-    """Add ``host`` and ``lane`` columns (see the module notes)."""
-    host = F.lower(F.regexp_extract("file_url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    with_host = tasks.withColumn("host", host)
-    workers = bounded_broadcast(with_host.groupBy("host").agg(
-        F.greatest(F.min("num_workers"), F.lit(1)).alias("host_workers")))
-    return with_host.join(workers, "host") \
-        .withColumn("lane", F.pmod(F.xxhash64("file_url"), F.col("host_workers")))
-
-
 def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_delay: float = 2.0,
                   stop_after: int | None = None, partitions: int | None = None) -> DataFrame:
     """Transfer each task of ``tasks`` (columns ``TASK_INPUT``) and store the
@@ -223,7 +213,7 @@ def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_del
     # lost executor recomputes from the stored table.
     tasks.select(*TASK_INPUT).write.mode("overwrite").parquet(f"{out_path}-requests")
     stored = spark.read.parquet(f"{out_path}-requests")
-    requests = opener.prepare(lanes(stored), "file_url")
+    requests = opener.prepare(with_lanes(stored, "file_url"), "file_url")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = requests.repartition(max(n, 1), "host", "lane") \
         .sortWithinPartitions("host", "lane", "file_url", "root_id", "dir_pos", "file_pos")

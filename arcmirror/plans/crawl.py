@@ -21,10 +21,13 @@ def answered_pages(fetched: DataFrame) -> DataFrame:
     return fetched.where(F.col("http_status") == 200).select("url", page_hrefs(F.col("html")).alias("hrefs"))
 
 
-def crawl(roots: DataFrame, opener, state_dir: str, *, num_workers: int = 8, timeout: float = 10.0,
+def crawl(roots: DataFrame, opener, state_dir: str, *, num_workers: int | None = None, timeout: float = 10.0,
           retries: int = 3) -> DataFrame:
     """Crawl ``roots`` (those with base_url and file_filter).
 
+    Each host gets at most as many requests at a time as the smallest
+    ``num_workers`` of its roots; a number given here bounds the whole crawl.
+
     Returns the manifest with every root column carried along.  Stores the
     fetched listing pages under ``state_dir/pages`` (root and directory
     stages) and the listings that failed or got no answer under
@@ -32,17 +35,18 @@ def crawl(roots: DataFrame, opener, state_dir: str, *, num_workers: int = 8, tim
     """
     spark = roots.sparkSession
     usable = crawlable_roots(roots)
-    root_pages = fetch_pages(usable.select(F.col("base_url").alias("url")), opener,
+    root_pages = fetch_pages(usable.withColumn("url", F.col("base_url")), opener,
                              f"{state_dir}/pages/stage=root", num_workers=num_workers,
                              timeout=timeout, retries=retries)
     dirs = root_directory_rows(usable, answered_pages(root_pages))
-    fetch_pages(dirs.select(F.col("dir_url").alias("url")), opener, f"{state_dir}/pages/stage=directory",
+    fetch_pages(dirs.withColumn("url", F.col("dir_url")), opener, f"{state_dir}/pages/stage=directory",
                 num_workers=num_workers, timeout=timeout, retries=retries)
     pages = spark.read.parquet(f"{state_dir}/pages")
     pages.where(F.col("http_status").isNull() | (F.col("http_status") != 200)) \
         .write.mode("overwrite").parquet(f"{state_dir}/failed_listings")
     return manifest_with_settings(usable, answered_pages(pages).dropDuplicates(["url"]))
 
+
 def crawl_manifest(roots: DataFrame, opener, state_dir: str, **kw) -> DataFrame:
     """The crawl's manifest rows in discovery-order columns."""
     return crawl(roots, opener, state_dir, **kw).select(*MANIFEST_COLUMNS)

@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import folder_prefix, is_unsafe
+from ..functions.paths import directory_of, folder_prefix, is_unsafe
 from ..operators.inventory import scan_inventory
 from ..operators.ledger import audit_events, isolate_failures
 from ..operators.planning import TASK_KEY, conflict_losers, limit_tasks, plan_manifest
@@ -76,7 +76,7 @@ def decide(capped: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def mirror_archive(roots: DataFrame, page_opener, file_opener, storage: Storage, state_dir: str, *,
                    listing: DataFrame | None = None, max_files: int | None = None, retry_delay: float = 2.0,
-                   prior: DataFrame | None = None, stop_after: int | None = None, crawl_workers: int = 8,
+                   prior: DataFrame | None = None, stop_after: int | None = None, crawl_workers: int | None = None,
                    crawl_timeout: float = 10.0, crawl_retries: int = 3) -> DataFrame:
     """Run the mirror once and return this run's stored ledger."""
     spark = roots.sparkSession
@@ -102,7 +102,7 @@ def mirror_archive(roots: DataFrame, page_opener, file_opener, storage: Storage,
                                 f"{state_dir}/transfers/run={run}", retry_delay=retry_delay,
                                 prior=prior, stop_after=stop_after)
     outcomes = settled.select(*LEDGER_COLUMNS).unionByName(moved.select(*LEDGER_COLUMNS))
-    ledger = outcomes.join(capped.select(*TASK_KEY, "directory"), TASK_KEY).select(*MIRROR_LEDGER_COLUMNS)
+    ledger = outcomes.withColumn("directory", directory_of(F.col("rel_path"))).select(*MIRROR_LEDGER_COLUMNS)
     ledger_path = f"{state_dir}/ledger/run={run}"
     ledger.write.parquet(ledger_path)
     stored = spark.read.parquet(ledger_path)
@@ -158,5 +158,5 @@ def retry_failed_tasks(ledger: DataFrame, roots: DataFrame, file_opener, storage
                                 retry_delay=retry_delay, prior=prior_requests(ledger))
     out = moved.select(*LEDGER_COLUMNS)
     path = f"{state_dir}/ledger/run={run}"
-    out.join(failed.select(*TASK_KEY, "directory"), TASK_KEY).select(*MIRROR_LEDGER_COLUMNS).write.parquet(path)
+    out.withColumn("directory", directory_of(F.col("rel_path"))).select(*MIRROR_LEDGER_COLUMNS).write.parquet(path)
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)

@@ -27,12 +27,17 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "arcmirror",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+def build_session(master: str | None = None, app_name: str = "arcmirror",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the settings the jobs expect.
+
+    The master and the number of shuffle partitions are left to the cluster's
+    own settings unless given."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
