@@ -79,10 +79,15 @@ from tokens join vocabulary using (id) group by piece
 """
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """The tokens of a rank file (base64 token and rank on each line)."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of the rank file at ``path``."""
+    with open(path, "rb") as file:
+        return parse_ranks(file.read())
 
 
 class Merger:
@@ -199,8 +204,20 @@ def _regroup(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, ends.buffers()[1], lists.buffers()[2] or pa.py_buffer(b"")])
 
 
-def encode_batches(batches, ranks: dict[bytes, int], key: str) -> Iterator[pa.RecordBatch]:
-    merger = Merger(ranks)
+#: The open database of a Python worker, by its rank file.
+_OPEN: dict[bytes, Merger] = {}
+
+
+def open_merger(rank_lines: bytes) -> Merger:
+    """The database of a rank file, kept for the worker's next tasks."""
+    if rank_lines not in _OPEN:
+        _OPEN.clear()
+        _OPEN[rank_lines] = Merger(parse_ranks(rank_lines))
+    return _OPEN[rank_lines]
+
+
+def encode_batches(batches, rank_lines: bytes, key: str) -> Iterator[pa.RecordBatch]:
+    merger = open_merger(rank_lines)
     for batch in slices(batches, max_bytes=24_000_000):
         data, offsets = text_buffer(batch.column("text"))
         starts, ends = _segments(data, offsets)
@@ -232,10 +249,11 @@ def encode_documents(documents: DataFrame, rank_file: str, key: str = "doc_id")
     columns are left out.  ``rank_file`` is read by the caller's process and
     travels with the tasks (under a megabyte for 50,000 tokens).
     """
-    ranks = read_ranks(rank_file)
+    with open(rank_file, "rb") as file:
+        rank_lines = file.read()
     kind = documents.schema[key].dataType.simpleString()
     return (documents.select(key, "text")
-            .mapInArrow(lambda batches: encode_batches(batches, ranks, key), f"{key} {kind}, ids array<int>, decoded binary"))
+            .mapInArrow(lambda batches: encode_batches(batches, rank_lines, key), f"{key} {kind}, ids array<int>, decoded binary"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
