@@ -1,10 +1,10 @@
 """Removing runs of lines that many documents repeat.
 
-Lines fall into chunks whose boundaries depend on the lines themselves: a chunk
-ends where a rolling hash over the last two lines is a multiple of four.  An
-inserted line thus moves no boundary further on.  Chunks of several lines that
-occur more than once anywhere are compared byte for byte with their first
-occurrence, which stays; the others go.  All steps are Spark SQL functions.
+A run of lines that two places share consists of chunks of two lines in a row,
+each of which both places have.  So every such chunk of the corpus is looked up,
+whatever lines are next to it, and the lines of those that occurred before go.
+Chunks are equal when their SHA-256 hashes are.  The first occurrence of every
+line stays.  All steps are Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from arcmirror.llm.storage import stored
 from arcmirror.sources.tables import read_table
 
-#: Lines per chunk on average.
-MEAN_LINES = 4
 
+def written_lines(lines: Column) -> Column:
+    """``line`` and its position ``at`` for each line that isn't blank."""
+    return F.filter(F.transform(lines, lambda line, k: F.struct(line.alias("line"), k.alias("at"))),
+                    lambda x: F.trim(x["line"]) != "")
 
-def chunk_bounds(lines: Column) -> Column:
-    """The start and end line (exclusive) of each chunk."""
-    ends = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda k: (k == F.size(lines)) | (
-        (k > 1) & (F.pmod(F.xxhash64(F.get(lines, k - 2), F.get(lines, k - 1)), F.lit(MEAN_LINES)) == 0)))
-    return F.zip_with(F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1)), ends,
-                      lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-
-def lines_of(lines: Column, start: Column, end: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+def chunks_of(written: Column) -> Column:
+    """``hash``, ``start`` and ``end`` (both lines' positions) of every two lines
+    in a row; blank lines between them don't count."""
+    room = F.greatest(F.size(written) - 1, F.lit(0))
+    return F.zip_with(F.slice(written, 1, room), F.slice(written, 2, room), lambda a, b: F.struct(
+        F.unhex(F.sha2(F.concat(a["line"], F.lit("\n"), b["line"]), 256)).alias("hash"),
+        a["at"].alias("start"), b["at"].alias("end")))
 
 
 def mark_repeated_chunks(documents: DataFrame) -> DataFrame:
@@ -42,23 +42,15 @@ def mark_repeated_chunks(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("doc"),
                             F.xxhash64(documents["doc_id"], documents["text"]).alias("row"))
     lines = F.split("doc.text", "\n", -1)
-    places = (rows.select("row", "doc.doc_id", lines.alias("lines"))
-              .select("row", "doc_id", "lines", F.explode(chunk_bounds(F.col("lines"))).alias("c"))
-              .where("c.end - c.start > 1")
-              .select(F.xxhash64(lines_of(F.col("lines"), F.col("c.start"), F.col("c.end"))).alias("hash"),
-                      F.struct("doc_id", "row", "c.start", "c.end").alias("place")))
+    places = (rows.select("row", "doc.doc_id", written_lines(lines).alias("written"))
+              .select("row", "doc_id", F.explode(chunks_of(F.col("written"))).alias("c"))
+              .select("c.hash", F.struct("doc_id", "row", "c.start", "c.end").alias("place")))
     places = stored(places, "line-chunks")
     repeated = stored(places.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                       .where("first <> last").select("hash", "first"), "repeated-chunks")
-    texts = rows.select("row", lines.alias("lines"))
-    first = (repeated.select("hash", "first.*").join(texts, "row")
-             .select("hash", "row", "start", lines_of(F.col("lines"), F.col("start"), F.col("end")).alias("chunk"))
-             .dropDuplicates(["hash"]))
-    marked = (places.join(stored(first, "first-chunks").withColumnsRenamed({"row": "first_row", "start": "first_start"}), "hash")
-              .where("place.row <> first_row or place.start <> first_start")
-              .groupBy("place.row").agg(F.collect_set(F.struct("place.start", "place.end", "chunk")).alias("chunks")))
-    same = F.filter("chunks", lambda c: lines_of(F.col("lines"), c["start"], c["end"]) == c["chunk"])
-    gone = F.flatten(F.transform(same, lambda c: F.sequence(c["start"], c["end"] - 1)))
+    marked = (places.join(repeated, "hash").where("place <> first")
+              .groupBy("place.row").agg(F.collect_set(F.struct("place.start", "place.end")).alias("chunks")))
+    gone = F.array_distinct(F.flatten(F.transform("chunks", lambda c: F.sequence(c["start"], c["end"]))))
     return (rows.join(marked, "row", "left").select("doc", lines.alias("lines"), "chunks")
             .select("doc", "lines", F.coalesce(gone, F.array().cast("array<int>")).alias("gone")))
 
