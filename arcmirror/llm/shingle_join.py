@@ -1,9 +1,9 @@
 """Near-duplicate documents by the Jaccard similarity of their n-gram sets.
 
-All sets follow one global order of n-grams, frequent ones last.  At most one
-in ten n-grams of two similar sets is in only one of them, so among the first
-third of that order there are three in a row that both share.  Sets without such
-a partner are done; the rest fall into blocks that no similar pair crosses.
+All sets follow one global order of n-grams, frequent ones last.  Few n-grams of
+two similar sets are in only one of them, so early in that order there are three
+in a row that both share (two, if the sets are very small).  Sets without such a
+partner are done; the rest fall into blocks that no similar pair crosses.
 Within a block, a prefix tree stores the ordered sets.  Each set walks the tree
 once: sets with a common start share the overlap counted so far, and a subtree
 goes unvisited when the n-grams left can no longer make up the similarity.
@@ -30,8 +30,8 @@ FREQUENT = 50_000
 TREE_TOKENS = 1_500_000
 #: Tokens on one edge of a prefix tree at most.
 EDGE = 32
-#: Sets below this size are similar only if they are equal.
-LEAST_SIZE = 9
+#: The least similarity for which two similar sets surely share a run.
+LEAST_PERCENT = 67
 ORDINARY = 2**62
 
 
@@ -69,23 +69,41 @@ def frequent_grams(batches, words: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"gram": values[often], "n": counts[often]})
 
 
-def describe_sets(batches, words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set id, and the hashes of all three n-grams
-    in a row among those of which a similar set shares one.
+def run_heads(sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Lengths of runs, and how many runs of each length, from the start of a
+    set on, hold one that every similar set has too.
 
-    With at most d = n / 9 differences, the first 3 d + 3 n-grams of the union
-    hold at least 2 d + 3 common ones in at most d + 1 runs: one run has three."""
+    Two similar sets differ in at most d = n (100 - percent) / percent n-grams,
+    n being the size of either.  The first r d + r n-grams of their union hold at
+    least (r - 1) d + r common ones in at most d + 1 runs: one run has r.  Unions
+    too small for that with r = 3 are large enough with r = 2.  Without a
+    difference the sets are equal and need no run."""
+    differences = sizes * (100 - percent) // percent
+    unions = np.arange(3 * 100 // max(3 * percent - 200, 1) + 1)
+    small = unions[3 * (unions * (100 - percent) // 100) + 3 > unions]
+    small = small[small * (100 - percent) >= 100]
+    for length, needed in ((3, differences > 0), (2, (differences > 0) & (sizes <= small.max(initial=0)))):
+        yield length, np.where(needed, np.clip(sizes - length + 1, 0, length * differences + 1), 0)
+
+
+def describe_sets(batches, words: int, percent: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's set size and set id, and the hashes of all n-gram runs
+    among those of which a similar set shares one."""
     for batch in slices(batches):
         keys, first = ordered_sets(batch.column("text"), words, frequent)
         sizes = np.diff(first)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys.view(np.uint64), 3))])
         ids = mix(sums[first[1:]] - sums[first[:-1]], 4).view(np.int64)
-        heads = np.where(sizes >= LEAST_SIZE, sizes // 9 * 3 + 1, 0)
-        ends = np.cumsum(heads)
-        runs = window_hashes(keys.view(np.uint64), 3).view(np.int64)
+        runs, owner = [], []
+        for length, heads in run_heads(sizes, percent):
+            runs.append(window_hashes(keys.view(np.uint64), length).view(np.int64)[_ranges(first[:-1], heads)])
+            owner.append(np.repeat(np.arange(len(sizes)), heads))
+        runs, owner = np.concatenate(runs), np.concatenate(owner)
+        order = np.argsort(owner, kind="stable")
+        bounds = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "row": batch.column("row"), "n": sizes.astype(np.int64), "set_id": ids,
-            "head": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(runs[_ranges(first[:-1], heads)]))})
+            "head": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(runs[order]))})
 
 
 def full_sets(batches, words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -197,17 +215,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, percent: int = 9
     ``component_id`` (the smallest ``doc_id`` reachable over similar pairs).
 
     Two documents are linked when their sets' intersection has ``percent`` per
-    cent of the union or more (90 at least, on which the constants above rest).
+    cent of the union or more (``LEAST_PERCENT`` at least).
     A-Z count as a-z.  A null or empty text is linked with nothing.  Repeated
     rows have equal sets and so one component; other columns are left out.
     """
-    if percent < 90:
-        raise ValueError("percent must be 90 or more")
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be {LEAST_PERCENT} or more")
     documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     counted = documents.select("text").mapInArrow(lambda b: frequent_grams(b, words), "gram long, n long")
     top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT).collect()
     frequent = np.array([r.gram for r in top], np.int64)
-    sets = stored(documents.mapInArrow(lambda b: describe_sets(b, words, frequent),
+    sets = stored(documents.mapInArrow(lambda b: describe_sets(b, words, percent, frequent),
                                        "doc_id long, row long, n long, set_id long, head array<long>"), "shingle-sets")
 
     heads = sets.select("set_id", F.explode("head").alias("gram"))

@@ -28,8 +28,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near-duplicates."""
-    copies = shingle_join.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    """The document of smallest id of each group of near-duplicates: documents
+    whose sets of five-word n-grams overlap by 80 per cent."""
+    copies = shingle_join.near_duplicate_groups(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

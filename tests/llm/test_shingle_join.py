@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from arcmirror.llm import shingle_join
@@ -12,15 +13,15 @@ from arcmirror.llm import shingle_join
 SCHEMA = "doc_id long, text string, n string, row int"
 
 
-def by_all_pairs(rows):
+def by_all_pairs(rows, words=3, percent=90):
     sets = []
     for _, text in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(w[k:k + 3]) for k in range(max(len(w) - 2, 1))} if w else set())
+        sets.append({tuple(w[k:k + words]) for k in range(max(len(w) - words + 1, 1))} if w else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 90 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     least = {g: min(r[0] for r, h in zip(rows, group, strict=True) if h == g) for g in group}
@@ -52,5 +53,30 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, tree_tokens):
     assert sorted(map(tuple, got.collect())) == by_all_pairs(rows)
 
 
+@pytest.mark.parametrize(("words", "percent"), [(5, 80), (3, 80), (1, 67)])
+def test_lower_similarities_are_exact_too(spark, words, percent):
+    rng = random.Random(4)
+    rows = []
+    for size in [*range(1, 30), *range(30, 300, 15)]:
+        for _ in range(6):
+            base = [f"w{rng.randrange(10**6)}" for _ in range(size + words - 1)]
+            more = [f"w{rng.randrange(10**6)}" for _ in range(round(size * (100 - percent) / percent) + rng.randrange(-1, 2))]
+            rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(base + more))]
+    got = shingle_join.near_duplicate_groups(spark.createDataFrame([(*r, "x", None) for r in rows], SCHEMA), words, percent)
+    assert sorted(map(tuple, got.collect())) == by_all_pairs(rows, words, percent)
+
+
+def test_runs_are_shared_at_every_size():
+    """Of all ways to place the differences, the worst spreads them evenly."""
+    for percent in range(shingle_join.LEAST_PERCENT, 100):
+        for union in range(2, 400):
+            differences = union * (100 - percent) // 100
+            if differences:
+                sizes = np.array([union - differences, union])
+                fits = [length for length, heads in shingle_join.run_heads(sizes, percent)
+                        if heads.min() > 0 and length * differences + length <= union]
+                assert fits, (percent, union)
+
+
 def test_empty_table(spark):
     assert shingle_join.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
