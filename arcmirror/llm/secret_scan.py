@@ -1,6 +1,7 @@
 """Finding secrets in documents with few false alarms.
 
-A pattern proposes tokens that could be keys or passwords.  A random forest,
+A pattern proposes tokens that could be keys or passwords, and whatever follows
+an introduction such as ``password=``.  A random forest,
 trained from labelled findings, then sorts out numbers, hashes, paths and other
 look-alikes by the token's length, its changes between kinds of characters, how
 much of it dictionary words cover, whether it is part of a path, and the words
@@ -15,12 +16,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Tokens of 12 signs or more with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_+/.=-])(?=[A-Za-z_+/.-]{0,200}[0-9])[A-Za-z0-9_+/.-]{12,512}={0,2}(?![A-Za-z0-9_+/=-])"
-#: Up to 40 signs before a candidate, with the candidate after ``=`` or ``:``.
-CONTEXT = 40
 #: Words that often introduce a secret, each a feature of its own.
 INTRODUCTIONS = ("token", "password", "passwd", "pwd", "secret", "key", "auth", "credential")
+_INTRODUCED = rf"(?i:{'|'.join(INTRODUCTIONS)})[\"'`]?[ \t]{{0,2}}(?:[=:]|:=|=>)[ \t]{{0,2}}"
+#: The whole value after an introduction: up to the closing quote, or without
+#: quotes up to a space, less the punctuation before it.
+VALUE = "|".join([*(rf"(?<={q})(?<={_INTRODUCED}{q})[^{q}\n]+(?={q})" for q in "\"'`"),
+                  rf"(?<=[=:>\s\"'`])(?![\s\"'`=:>])(?<={_INTRODUCED}[\"'`]?)\S*[^\s.,;)\]}}>\"'`]"])
+#: Tokens of 12 signs or more with a digit.
+TOKEN = (r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9_+/.-]{12,}"
+         r"(?:={1,2}(?!=)|(?![A-Za-z0-9_+/=-]))")
+CANDIDATE = f"{VALUE}|{TOKEN}"
+#: Signs before and after a candidate that are kept with it.
+CONTEXT = 40
 #: Dictionary words: letters only, this long, the most frequent of the corpus.
 WORD_LENGTH, DICTIONARY = 4, 500
 #: Labelled findings used for training at most.
@@ -30,7 +38,6 @@ FEATURES = ("length", "changes", "digits", "upper", "hexadecimal", "covered", "p
 
 def propose(text: Column) -> Column:
     """``before``, ``token`` and ``after`` of each candidate of a text."""
-    text = F.regexp_replace(text, r"([=:])(?=[^\s=:])", "$1 ")
     tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     around = F.split(text, CANDIDATE, -1)
     return F.transform(tokens, lambda token, k: F.struct(
@@ -78,7 +85,7 @@ def find_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     dictionary = frequent_words(documents)
     model = train(findings, dictionary)
-    candidates = (documents.where(F.col("text").rlike("[0-9]"))
+    candidates = (documents.where(F.col("text").rlike("[0-9=:]"))
                   .select("doc_id", F.posexplode(propose(F.col("text"))).alias("position", "found")).select("doc_id", "position", "found.*"))
     scored = model.transform(with_features(candidates, dictionary)).withColumn("score", vector_to_array("probability")[1])
     return scored.where("score >= 0.5").select("doc_id", "position", F.sha2("token", 256).alias("token_sha256"),
