@@ -5,12 +5,12 @@ its piece of text, padded with nulls where the piece ends.  A ROLLUP over these
 columns sums the counts of shorter and shorter prefixes, which are the counts of
 all shorter phrases, as every occurrence of a phrase starts one window.
 
-A phrase is never more frequent than two neighbouring words in it.  So a first
-pass counts neighbouring words by hash, and windows end (are padded) where the
-next pair is too rare.  That loses no phrase, and most windows become short and
-few.  Rare pairs are recognised by a bitmap of fixed size; in a corpus with more
-frequent pairs than it has bits, fewer windows are cut short and the result
-stays the same.
+A phrase is never more frequent than two or three neighbouring words in it.  So
+two passes count pairs and then triples by hash, and windows end (are padded)
+where the next word would make too rare a one.  That loses no phrase, and most
+windows become short and few.  Bitmaps of fixed size tell what may be frequent; in
+a corpus with more frequent pairs than they have bits, fewer windows are cut
+short and the result stays the same.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from arcmirror.sources.tables import read_table
 
 #: Words of the longest phrase.
 LONGEST = 5
-#: Bits of the pair bitmap, as a power of two (32 MB).
-PAIR_BITS = 28
+#: Bits of each bitmap, as a power of two (16 MB).
+BITS = 27
 #: Hashes that a task gathers before it passes on their counts.
-GATHERED = 4_000_000
+GATHERED = 3_000_000
 
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
@@ -59,35 +59,53 @@ def pieces_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, joined
 
 
-def _pairs(words: Words) -> np.ndarray:
-    """The bit that stands for each word and the one after it."""
-    return mix(words.hashes * np.uint64(3) + np.roll(words.hashes, -1)) >> np.uint64(64 - PAIR_BITS)
+def _bits(words: Words, size: int) -> np.ndarray:
+    """The bit that stands for each word and the ``size - 1`` after it."""
+    key = words.hashes
+    for k in range(1, size):
+        key = mix(key * np.uint64(3) + np.roll(words.hashes, -k), k)
+    return key >> np.uint64(64 - BITS)
 
 
-def pair_counts(batches) -> Iterator[pa.RecordBatch]:
-    gathered, size = [], 0
+def _starts(words: Words, joined: np.ndarray, bitmaps: list[np.ndarray]) -> list[np.ndarray]:
+    """For each size from 1 on, a flag for each word that starts a window of that
+    size in its piece whose parts may all be frequent.  The last size is one more
+    than ``bitmaps`` covers (pairs, triples)."""
+    flags = [np.ones(len(joined), bool), joined]
+    for size, bitmap in enumerate(bitmaps, 2):
+        bit = _bits(words, size)
+        known = flags[-1] & (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        flags[-1] = known
+        flags.append(known & np.append(known[1:], False))
+    return flags
+
+
+def part_counts(batches, bitmaps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each bit of the next bitmap occurs."""
+    gathered, total = [], 0
 
     def counted() -> pa.RecordBatch:
-        pair, n = np.unique(np.concatenate(gathered), return_counts=True)
-        return pa.record_batch({"pair": pair.astype(np.int32), "n": n.astype(np.int32)})
+        bit, n = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.record_batch({"bit": bit.astype(np.int32), "n": n.astype(np.int32)})
 
     for batch in slices(batches):
         words, joined = pieces_of(batch.column("text"))
-        gathered.append(_pairs(words)[joined].astype(np.uint32))
-        size += len(gathered[-1])
-        if size >= GATHERED:
+        gathered.append(_bits(words, len(bitmaps) + 2)[_starts(words, joined, bitmaps)[-1]].astype(np.uint32))
+        total += len(gathered[-1])
+        if total >= GATHERED:
             yield counted()
-            gathered, size = [], 0
-    if size:
+            gathered, total = [], 0
+    if total:
         yield counted()
 
 
-def frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of pairs that may occur ``least`` times or more."""
-    frequent = (documents.select("text").mapInArrow(pair_counts, "pair int, n int").groupBy("pair").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).select((F.col("pair") + 1).cast("long").alias("pair")))
-    parts = frequent.groupBy(F.bitmap_bucket_number("pair").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("pair")).alias("bits"))
-    bitmap = np.zeros((2**(PAIR_BITS - 15), 4096), np.uint8)
+def frequent_parts(texts: DataFrame, least: int, bitmaps: list[np.ndarray]) -> np.ndarray:
+    """The bitmap of pairs (or, given theirs, of triples) that may occur ``least``
+    times or more."""
+    counts = texts.select("text").mapInArrow(lambda batches: part_counts(batches, bitmaps), "bit int, n int").groupBy("bit").agg(F.sum("n").alias("n"))
+    frequent = stored(counts.where(F.col("n") >= least).select((F.col("bit") + 1).cast("long").alias("bit")), "frequent-parts")
+    parts = frequent.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bitmap = np.zeros((2**(BITS - 15), 4096), np.uint8)
     for row in parts.toLocalIterator():
         bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
@@ -103,20 +121,21 @@ def _texts(words: Words, at: np.ndarray, valid: np.ndarray) -> pa.Array:
     return pc.if_else(pa.array(valid), found, None)
 
 
-def window_counts(batches, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+def window_counts(batches, bitmaps: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The distinct windows of each slice of texts, and how often they occur."""
     for batch in slices(batches):
         words, joined = pieces_of(batch.column("text"))
         if not len(words.starts):
             continue
         langs = batch.column("lang").dictionary_encode()
-        pair = _pairs(words)
-        more = np.append(joined & (bitmap[pair >> np.uint64(3)] >> (pair & np.uint64(7)).astype(np.uint8) & 1).astype(bool), np.zeros(LONGEST, bool))
+        flags = _starts(words, joined, bitmaps)[:-1]
         total, size = len(words.starts), np.ones(len(words.starts), np.int64)
         key = words.hashes + mix(np.asarray(langs.indices).astype(np.uint64))[words.rows]
         goes_on = np.ones(total, bool)
         for k in range(1, LONGEST):
-            goes_on &= more[k - 1:k - 1 + total]
+            part = min(k, len(flags) - 1)
+            goes_on[:total - k + part] &= flags[part][k - part:]
+            goes_on[total - k + part:] = False
             size += goes_on
             there = np.flatnonzero(goes_on)
             key[there] = mix(key[there] * np.uint64(3) + words.hashes[there + k], k)
@@ -132,8 +151,10 @@ def phrase_counts(documents: DataFrame, least: int = 100) -> DataFrame:
     more in its language.  Each language also has a row of size 0 with the number
     of all its words."""
     texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    bitmap = frequent_pairs(texts, least)
-    windows = texts.mapInArrow(lambda batches: window_counts(batches, bitmap), f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n long")
+    bitmaps: list[np.ndarray] = []
+    for _ in ("pairs", "triples"):
+        bitmaps.append(frequent_parts(texts, least, bitmaps))
+    windows = texts.mapInArrow(lambda batches: window_counts(batches, bitmaps), f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n long")
     longest = windows.groupBy("lang", *COLUMNS).agg(F.sum("n").alias("n"))
     size = sum(F.col(c).isNotNull().cast("int") for c in COLUMNS)
     # A padded window also fills the levels beyond its length; only the level of
