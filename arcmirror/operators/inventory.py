@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import folder_prefix, folder_prefixes
+from ..functions.paths import file_name, folder_prefix, folder_prefixes
 from .common import bounded_broadcast
-from .manifest import VALID_ROOTS
-from .planning import PLAN_CTE, PLAN_SELECT, safe_tasks
+from .manifest import GOOD_PAGES_CTE, VALID_ROOTS, manifest_cte, root_directory_rows
+from .planning import PLAN_CTE, PLAN_SELECT, TASK_KEY, conflict_losers, safe_tasks
 from .roots import valid_roots
+from .snapshots import latest_good_pages
 
 def scan_inventory(listing: DataFrame, roots: DataFrame) -> DataFrame:
     """For each valid root, the relative paths a storage listing holds under
@@ -106,6 +107,57 @@ def size_mismatches(tasks: DataFrame, inventory: DataFrame, served: DataFrame) -
         .select("root_id", "rel_path", "file_url", "size_bytes", "expected_bytes")
 
 
+def hosted_files(served: DataFrame) -> DataFrame:
+    """What the host announces for each file that it serves: ``file_url``,
+    ``expected_bytes`` and ``last_modified``."""
+    return served.where(F.col("payload").isNotNull()).select(
+        "file_url", F.coalesce(F.col("content_length"), F.length("payload").cast("bigint")).alias("expected_bytes"), "last_modified")
+
+
+def bad_copies(tasks: DataFrame, roots: DataFrame, listing: DataFrame, hosted: DataFrame) -> DataFrame:
+    """Tasks whose stored copy an existence check would keep although it is bad,
+    with ``reason``: 'size' (not the size that the host announces) or 'stale'
+    (older than the host's file).
+
+    ``hosted`` has file_url, expected_bytes and last_modified.  Unsafe tasks, all
+    but the first task of a destination, folders, and files that the host doesn't
+    serve are left out."""
+    first = safe_tasks(tasks).join(conflict_losers(tasks).select(*TASK_KEY), TASK_KEY, "left_anti")
+    files = scan_inventory(listing, roots).where(~F.col("is_dir")).select("root_id", "rel_path", "size_bytes")
+    times = listing.where(~F.col("is_dir")).groupBy(F.col("path").alias("destination")).agg(F.max("modified_at").alias("stored_at"))
+    joined = first.join(files, ["root_id", "rel_path"]).join(hosted.select("file_url", "expected_bytes", "last_modified"), "file_url") \
+        .join(times, "destination", "left")
+    reason = F.when(~F.col("size_bytes").eqNullSafe(F.col("expected_bytes")) | F.col("size_bytes").isNull(), "size") \
+        .when(F.col("stored_at") < F.col("last_modified"), "stale")
+    return joined.withColumn("reason", reason).where("reason is not null").select(*tasks.columns, "reason")
+
+
+def withdrawn_files(roots: DataFrame, pages: DataFrame, listing: DataFrame, suffix: str = ".parquet") -> DataFrame:
+    """Stored files that the archive no longer offers, safe to remove.
+
+    A file counts only if every directory that is mirrored into its folder, of
+    whatever root, has a good, non-empty listing fetched after the file was
+    written, and none of these listings links a file of that name.  A failed or old
+    listing thus never condemns a file, and neither does a changed keyword filter.
+    Columns: path, size_bytes.
+    """
+    good = latest_good_pages(pages.where("html <> ''"))
+    dirs = root_directory_rows(valid_roots(roots).select("root_id", "base_url", "download_dir"), good) \
+        .where(~F.array_contains(F.split("directory", "/"), ".."))
+    folder = F.concat(folder_prefix(F.col("download_dir")), F.when(F.col("directory") == "", "").otherwise(F.concat("directory", F.lit("/"))))
+    listed = dirs.select("dir_url", folder.alias("folder")).distinct().join(
+        good.select(F.col("url").alias("dir_url"), "fetched_at", "hrefs"), "dir_url", "left")
+    folders = listed.groupBy("folder").agg(F.min("fetched_at").alias("listed_at"), F.count(F.when(F.col("fetched_at").isNull(), 1)).alias("missing")) \
+        .where("missing = 0")
+    offered = listed.select("folder", F.explode("hrefs").alias("href")).where("href is not null") \
+        .select("folder", file_name(F.col("href")).alias("name")).distinct()
+    name = file_name(F.col("path"))
+    files = listing.where(~F.col("is_dir") & F.col("path").endswith(suffix) & ~name.startswith(".")).groupBy("path").agg(
+        F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at")) \
+        .withColumn("name", name).withColumn("folder", F.expr("substring(path, 1, length(path) - length(name))"))
+    return files.join(folders, "folder").where("listed_at > modified_at").join(offered, ["folder", "name"], "left_anti").select("path", "size_bytes")
+
+
 def leftover_temp_files(inventory: DataFrame) -> DataFrame:
     """Stored files (not folders) whose name starts with '.': temporary files
     of interrupted transfers.  Columns: root_id, rel_path, size_bytes."""
@@ -207,3 +259,39 @@ SELECT f.root_id, f.rel_path, f.file_url, s.modified_at, h.last_modified
 FROM first f JOIN stored s USING (root_id, rel_path) JOIN served_files h ON h.file_url = f.file_url
 WHERE s.modified_at < h.last_modified
 """
+
+BAD_COPIES_SQL = f"""
+WITH {INVENTORY_CTE},
+firsts AS (
+    SELECT * FROM safe s WHERE NOT EXISTS (
+        SELECT 1 FROM conflicts c WHERE NOT c.winner AND c.root_id = s.root_id AND c.dir_pos = s.dir_pos AND c.file_pos = s.file_pos)
+),
+times AS (SELECT path, max(modified_at) AS stored_at FROM mirror_listing WHERE NOT is_dir GROUP BY path)
+SELECT root_id, rel_path, file_url, CASE WHEN bad THEN 'size' ELSE 'stale' END AS reason
+FROM (SELECT f.root_id, f.rel_path, f.file_url, t.stored_at < h.last_modified AS old,
+             i.size_bytes IS NULL OR i.size_bytes <> coalesce(h.content_length, octet_length(h.payload)) AS bad
+      FROM firsts f JOIN inv i ON i.root_id = f.root_id AND i.rel_path = f.rel_path AND NOT i.is_dir
+      JOIN served_files h ON h.file_url = f.file_url AND h.payload IS NOT NULL
+      LEFT JOIN times t ON t.path = f.destination)
+WHERE bad OR old
+"""
+
+WITHDRAWN_FILES_SQL = f"""
+WITH {manifest_cte(VALID_ROOTS, GOOD_PAGES_CTE.replace("html IS NOT NULL", "html <> ''"))},
+listed AS (
+    SELECT CASE WHEN ends_with(d.download_dir, '/') THEN d.download_dir ELSE d.download_dir || '/' END
+           || CASE WHEN d.directory = '' THEN '' ELSE d.directory || '/' END AS folder, g.page_id, g.fetched_at
+    FROM dirs d LEFT JOIN good g ON g.url = d.dir_url
+    WHERE NOT list_contains(string_split(d.directory, '/'), '..')
+),
+files AS (
+    SELECT DISTINCT path, size_bytes, modified_at, regexp_extract(path, '[^/]*$') AS name,
+           regexp_replace(path, '[^/]*$', '') AS folder
+    FROM mirror_listing WHERE NOT is_dir AND ends_with(path, '.parquet')
+)
+SELECT path, size_bytes FROM files f
+WHERE NOT starts_with(name, '.') AND EXISTS (SELECT 1 FROM listed l WHERE l.folder = f.folder)
+  AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.folder = f.folder AND (l.page_id IS NULL OR l.fetched_at <= f.modified_at))
+  AND NOT EXISTS (SELECT 1 FROM listed l JOIN links a ON a.page_id = l.page_id
+                  WHERE l.folder = f.folder AND regexp_extract(a.href, '[^/]*$') = f.name)
+"""

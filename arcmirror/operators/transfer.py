@@ -113,8 +113,8 @@ class _Lane:
     a URL waiting out its retry pause lets the next ready URL go first, and
     new rows are read from the input while nothing else is ready."""
 
-    def __init__(self, client, storage, retry_delay: float, stop_after: int | None):
-        self.client, self.storage = client, storage
+    def __init__(self, client, storage, retry_delay: float, stop_after: int | None, replace: bool = False):
+        self.client, self.storage, self.replace = client, storage, replace
         self.retry_delay, self.stop_after = retry_delay, stop_after
         self.counters: dict[str, int] = {}
         self.active: dict[str, _Group] = {}
@@ -154,7 +154,7 @@ class _Lane:
         wait = at - time.monotonic()
         if wait > 0:
             time.sleep(wait)
-        if group.attempt == 0 and self.storage.exists(task["destination"]):
+        if group.attempt == 0 and not self.replace and self.storage.exists(task["destination"]):
             out.append(_ledger_row(task, "skipped", 0, None, None, []))
         elif group.attempt == 0 and (task["attempt_budget"] or 0) <= 0:
             out.append(_ledger_row(task, "failed", 0, None, "no attempts allowed", []))
@@ -180,8 +180,8 @@ class _Lane:
             self.active.pop(task["file_url"], None)
 
 
-def _transfer_partition(client, storage, retry_delay: float, stop_after: int | None, batches):
-    lane = _Lane(client, storage, retry_delay, stop_after)
+def _transfer_partition(client, storage, retry_delay: float, stop_after: int | None, replace: bool, batches):
+    lane = _Lane(client, storage, retry_delay, stop_after, replace)
     rows = (row for batch in batches for row in batch.to_pylist())
     exhausted = False
     out: list[dict] = []
@@ -203,9 +203,12 @@ def _transfer_partition(client, storage, retry_delay: float, stop_after: int | N
 
 
 def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_delay: float = 2.0,
-                  stop_after: int | None = None, partitions: int | None = None) -> DataFrame:
+                  stop_after: int | None = None, partitions: int | None = None, replace: bool = False) -> DataFrame:
     """Transfer each task of ``tasks`` (columns ``TASK_INPUT``) and store the
-    ledger at ``out_path``.  Returns the stored ledger."""
+    ledger at ``out_path``.  Returns the stored ledger.
+
+    With ``replace``, an existing destination is fetched again; its old bytes stay
+    until the new ones are complete."""
     spark = tasks.sparkSession
     ship_code()
     # The request table is stored first: sizing the lanes and the transfer
@@ -217,7 +220,7 @@ def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_del
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = requests.repartition(max(n, 1), "host", "lane") \
         .sortWithinPartitions("host", "lane", "file_url", "root_id", "dir_pos", "file_pos")
-    job = partial(_transfer_partition, opener.client(), storage, float(retry_delay), stop_after)
+    job = partial(_transfer_partition, opener.client(), storage, float(retry_delay), stop_after, replace)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(TRANSFER_BATCH_ROWS))

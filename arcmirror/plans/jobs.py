@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.urls import request_url
 from ..operators import inventory as inv
 from ..operators import ledger as ledger_ops
-from ..operators import links, logs, manifest, planning, roots, snapshots, transfer
+from ..operators import links, log_ledger, logs, manifest, planning, roots, snapshots, transfer
 from ..operators.fetch import fetch_pages
 from ..session import new_run_dir, stored
 from ..sources.openers import ReplayFiles, ReplayPages
@@ -69,6 +70,14 @@ def manifest_from_snapshots_job(spark: SparkSession, tables_dir: str) -> DataFra
         .select(*manifest.MANIFEST_COLUMNS)
 
 
+def request_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing page and file of the crawl store with the address that a
+    client requests for it."""
+    pages = read_table(spark, tables_dir, "index_pages").select("url")
+    files = manifest_from_snapshots_job(spark, tables_dir).select(F.col("file_url").alias("url"))
+    return pages.unionByName(files).distinct().withColumn("request_url", request_url(F.col("url")))
+
+
 def root_directories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = read_table(spark, tables_dir, "archive_roots")
     return manifest.root_directories_from(r, _good_pages(spark, tables_dir))
@@ -162,6 +171,11 @@ def stale_mirror_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.stale_mirror_files(_plan(spark, tables_dir), listing, r, served)
 
 
+def withdrawn_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored files that may be removed, as the archive no longer offers them."""
+    return inv.withdrawn_files(*_tables(spark, tables_dir, "archive_roots", "index_pages", "mirror_listing"))
+
+
 # --- Mirror logs ----------------------------------------------------------------
 
 def _parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,6 +207,15 @@ def lost_downloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "mirror_listing"))
 
 
+def ledger_from_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the ledger of past runs from their logs and append it to the
+    ledger table of a run folder."""
+    ledger = log_ledger.ledger_from_logs(logs.records_of(_parsed_log(spark, tables_dir)), _plan_once(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'ledger-from-logs')}/ledger"
+    ledger.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- Fetching, transferring and mirroring ---------------------------------------
 # These jobs replay the stored crawl (index_pages) and the hosted files
 # (served_files) as the network, and write into a fresh mirror folder under
@@ -252,6 +275,21 @@ def mirror_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mirror_run(spark, tables_dir, "mirror", max_files=None, retry_delay=2.0)[0]
 
 
+def mirror_checksums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mirror everything, then read back and hash each file that was copied."""
+    ledger, (state, _, storage, r) = _mirror_run(spark, tables_dir, "mirror-checksums")
+    return mirror.mirror_checksums(ledger, r, storage, state)
+
+
+def repair_mirror_job(spark: SparkSession, tables_dir: str, storage: Storage | None = None, listing: DataFrame | None = None) -> DataFrame:
+    """Replace the bad copies of a mirror.  ``storage`` holds it (by default a new,
+    empty one), and ``listing`` says what it held (by default the stored listing)."""
+    state, _, file_host, fresh = _replay(spark, tables_dir, "repair")
+    r, given, served = _tables(spark, tables_dir, "archive_roots", "mirror_listing", "served_files")
+    return mirror.repair_mirror(stored(_planned(spark, tables_dir), spark, "planned-tasks"), r, given if listing is None else listing,
+                                inv.hosted_files(served), file_host, storage or fresh, state)
+
+
 def mirror_single_root_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mirror the first registered root (smallest root_id) with the fixed cap of four."""
     state, page_host, file_host, storage = _replay(spark, tables_dir, "mirror-one")

@@ -28,12 +28,15 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import directory_of, folder_prefix, is_unsafe
-from ..operators.inventory import scan_inventory
+from ..functions.paths import destination, directory_of, folder_prefix, is_unsafe
+from ..operators.checksums import file_checksums
+from ..operators.common import bounded_broadcast
+from ..operators.inventory import bad_copies, scan_inventory
 from ..operators.ledger import audit_events, isolate_failures
 from ..operators.planning import TASK_KEY, conflict_losers, limit_tasks, plan_manifest
 from ..operators.roots import check_roots, rejected_roots, valid_roots
 from ..operators.transfer import LEDGER_COLUMNS, LEDGER_SCHEMA, transfer_with_retry
+from ..session import stored
 from ..sources.storage import Storage, storage_listing
 from .crawl import crawl
 
@@ -105,10 +108,10 @@ def mirror_archive(roots: DataFrame, page_opener, file_opener, storage: Storage,
     ledger = outcomes.withColumn("directory", directory_of(F.col("rel_path"))).select(*MIRROR_LEDGER_COLUMNS)
     ledger_path = f"{state_dir}/ledger/run={run}"
     ledger.write.parquet(ledger_path)
-    stored = spark.read.parquet(ledger_path)
-    isolate_failures(stored).write.parquet(f"{state_dir}/failures/run={run}")
-    audit_events(stored).write.mode("append").parquet(f"{state_dir}/audit/run={run}")
-    return stored
+    written = spark.read.parquet(ledger_path)
+    isolate_failures(written).write.parquet(f"{state_dir}/failures/run={run}")
+    audit_events(written).write.mode("append").parquet(f"{state_dir}/audit/run={run}")
+    return written
 
 
 def empty_ledger(spark) -> DataFrame:
@@ -160,3 +163,32 @@ def retry_failed_tasks(ledger: DataFrame, roots: DataFrame, file_opener, storage
     path = f"{state_dir}/ledger/run={run}"
     out.withColumn("directory", directory_of(F.col("rel_path"))).select(*MIRROR_LEDGER_COLUMNS).write.parquet(path)
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+
+
+def repair_mirror(tasks: DataFrame, roots: DataFrame, listing: DataFrame, hosted: DataFrame, file_opener, storage: Storage,
+                  state_dir: str, *, retry_delay: float = 2.0) -> DataFrame:
+    """Fetch again every stored copy that is empty, partial or older than the
+    host's file (see ``bad_copies``), with the root's retries.
+
+    A copy keeps its old bytes until the new ones are complete, so a failed repair
+    leaves it as it was.  Appends the outcomes to the ledger table.  Columns:
+    root_id, rel_path, file_url, reason, status, attempts, bytes, error."""
+    run = uuid.uuid4().hex[:12]
+    bad = stored(bad_copies(tasks, roots, listing, hosted), tasks.sparkSession, "bad-copies")
+    moved = transfer_with_retry(bad, file_opener, storage, f"{state_dir}/transfers/run={run}", retry_delay=retry_delay, replace=True)
+    moved.withColumn("directory", directory_of(F.col("rel_path"))).select(*MIRROR_LEDGER_COLUMNS) \
+        .write.parquet(f"{state_dir}/ledger/run={run}")
+    return moved.join(bad.select(*TASK_KEY, "reason"), TASK_KEY).select(
+        "root_id", "rel_path", "file_url", "reason", "status", "attempts", "bytes", "error")
+
+
+def mirror_checksums(ledger: DataFrame, roots: DataFrame, storage: Storage, state_dir: str) -> DataFrame:
+    """Size and SHA-256 of every file that a run downloaded, read back from
+    storage and written as the table ``checksums`` of ``state_dir``.  Columns:
+    root_id, rel_path, file_url, size_bytes, sha256."""
+    folders = bounded_broadcast(roots.select("root_id", "download_dir"))
+    copied = ledger.where("status = 'downloaded'").join(folders, "root_id") \
+        .select("root_id", "rel_path", "file_url", destination(F.col("download_dir"), F.col("rel_path")).alias("destination"))
+    path = f"{state_dir}/checksums/run={uuid.uuid4().hex[:12]}"
+    file_checksums(copied, storage).drop("destination").write.parquet(path)
+    return ledger.sparkSession.read.parquet(path)

@@ -116,6 +116,11 @@ class Storage:
             mtime = info.mtime or datetime.now(timezone.utc)
             yield prefix + rel + ("/" if is_dir else ""), is_dir, None if is_dir else info.size, mtime
 
+    def open_input(self, uri: str):
+        """The stored file for random access (a ``pyarrow.NativeFile``)."""
+        filesystem, path = self._pyarrow(uri)
+        return filesystem.open_input_file(path)
+
     # -- writing -----------------------------------------------------------
     def makedirs(self, folder_uri: str) -> None:
         local = self.local_path(folder_uri)

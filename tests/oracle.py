@@ -3,21 +3,19 @@ same Parquet tables."""
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
 import duckdb
 
-from arcmirror.sources.tables import TABLE_NAMES
-
 
 def duck(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
-        path = f"{tables_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(f"{tables_dir}/*.parquet"):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

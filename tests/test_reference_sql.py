@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from arcmirror.operators import inventory, links, logs, manifest, planning, roots, snapshots
+from arcmirror.operators import inventory, links, log_ledger, logs, manifest, planning, roots, snapshots
 from arcmirror.plans import jobs
 from oracle import assert_matches_sql
 
@@ -43,6 +43,8 @@ CASES = {
     "log_failure_by_url": (jobs.log_failure_by_url_job, logs.LOG_FAILURE_BY_URL_SQL),
     "log_path_history": (jobs.log_path_history_job, logs.LOG_PATH_HISTORY_SQL),
     "lost_downloads": (jobs.lost_downloads_job, logs.LOST_DOWNLOADS_SQL),
+    "withdrawn_files": (jobs.withdrawn_files_job, inventory.WITHDRAWN_FILES_SQL),
+    "ledger_from_logs": (jobs.ledger_from_logs_job, log_ledger.LEDGER_FROM_LOGS_SQL),
     "stale_mirror_files": (jobs.stale_mirror_files_job, inventory.STALE_MIRROR_FILES_SQL),
 }
 
@@ -53,3 +55,9 @@ def test_matches_reference_sql(spark, name, folder):
     tables = f"{os.environ['TEST_DATA_DIR']}/{folder}"
     job, sql = CASES[name]
     assert_matches_sql(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repaired_copies_match_reference_sql(spark, folder):
+    tables = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    assert_matches_sql(jobs.repair_mirror_job(spark, tables), inventory.BAD_COPIES_SQL, tables, ["root_id", "rel_path", "file_url", "reason"])
