@@ -2,8 +2,8 @@
 fetches, and entries that change between consecutive successful fetches.
 
 The big root's page is polled far more often than any other URL, so
-"latest fetch per URL" is always computed with ``max_by`` in a grouped
-aggregation: Spark combines each map partition's rows per URL before the
+"latest fetch per URL" is always computed in a grouped aggregation over
+narrow rows: Spark combines each map partition's rows per URL before the
 shuffle, and the hot URL reaches the reducer as one row per map task
 instead of all of its polls.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.html import page_hrefs
 from ..sources.tables import distinct_pages
+from .common import BROADCAST_ROW_LIMIT, bounded_broadcast
 from .links import ANCHORS_SQL
 
 
@@ -27,11 +28,10 @@ def is_ok_fetch(status: Column, html: Column) -> Column:
     return (status == 200) & html.isNotNull()
 
 
-def _latest(pages: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per url: ``fields`` of its greatest (fetched_at, page_id) row."""
-    order = F.struct("fetched_at", "page_id")
-    latest = pages.groupBy("url").agg(F.max_by(F.struct(*fields), order).alias("latest"))
-    return latest.select("url", *[F.col(f"latest.{f}").alias(f) for f in fields])
+def _newest(pages: DataFrame) -> DataFrame:
+    """The page_id of each URL's greatest (fetched_at, page_id) row."""
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("latest"))
+    return latest.select("latest.page_id")
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     Columns: url, page_id, fetched_at, http_status, html, fetch_error.  This
     is what a host replaying the crawl store answers for the URL.
     """
-    return _latest(pages, ["page_id", "fetched_at", "http_status", "html", "fetch_error"])
+    latest = pages.join(bounded_broadcast(_newest(pages)), "page_id", "left_semi")
+    return latest.select("url", "page_id", "fetched_at", "http_status", "html", "fetch_error").dropDuplicates(["page_id"])
 
 
 def latest_good_pages(pages: DataFrame) -> DataFrame:
@@ -48,10 +49,19 @@ def latest_good_pages(pages: DataFrame) -> DataFrame:
 
     Columns: url, page_id, fetched_at, hrefs.  Failed fetches, older or
     newer, are ignored; URLs without a successful fetch are absent.
+
+    The latest fetches are chosen on narrow rows.  Their ids are then broadcast, so
+    that only these pages are parsed, where they lie; if there are too many URLs for
+    that, all pages are parsed first.  Either way no page body is sorted or moved.
     """
     ok = pages.where(is_ok_fetch(F.col("http_status"), F.col("html")))
-    latest = _latest(ok, ["page_id", "fetched_at", "html"])
-    return latest.select("url", "page_id", "fetched_at", page_hrefs(F.col("html")).alias("hrefs"))
+    newest = _newest(ok)
+    parsed = ["url", "page_id", "fetched_at", page_hrefs(F.col("html")).alias("hrefs")]
+    if newest.count() <= BROADCAST_ROW_LIMIT:
+        latest = ok.join(F.broadcast(newest), "page_id", "left_semi").select(*parsed)
+    else:
+        latest = ok.select(*parsed).join(newest, "page_id", "left_semi")
+    return latest.select("url", "page_id", "fetched_at", "hrefs").dropDuplicates(["page_id"])
 
 
 def latest_page_snapshots(pages: DataFrame) -> DataFrame:

@@ -116,7 +116,9 @@ class _Lane:
     def __init__(self, client, storage, retry_delay: float, stop_after: int | None, replace: bool = False):
         self.client, self.storage, self.replace = client, storage, replace
         self.retry_delay, self.stop_after = retry_delay, stop_after
+        #: Requests made to each URL whose tasks may still come (rows arrive by URL).
         self.counters: dict[str, int] = {}
+        self.newest: str | None = None
         self.active: dict[str, _Group] = {}
         self.ready: list = []
         self.seq = 0
@@ -126,7 +128,13 @@ class _Lane:
         self.seq += 1
         heapq.heappush(self.ready, (at, self.seq, group))
 
+    def _forget(self, url: str | None) -> None:
+        if url != self.newest and url not in self.active:
+            self.counters.pop(url, None)
+
     def add(self, row: dict) -> None:
+        before, self.newest = self.newest, row["file_url"]
+        self._forget(before)
         group = self.active.get(row["file_url"])
         if group is not None:
             group.rows.append(row)
@@ -150,6 +158,7 @@ class _Lane:
                 out.append(_ledger_row(task, "interrupted", group.attempt, None,
                                        "interrupted: run stopped before the task finished", group.failures))
             self.active.pop(task["file_url"], None)
+            self._forget(task["file_url"])
             return
         wait = at - time.monotonic()
         if wait > 0:
@@ -178,6 +187,7 @@ class _Lane:
             self._push(0.0, group)
         else:
             self.active.pop(task["file_url"], None)
+            self._forget(task["file_url"])
 
 
 def _transfer_partition(client, storage, retry_delay: float, stop_after: int | None, replace: bool, batches):

@@ -105,16 +105,17 @@ class Storage:
             return
         from pyarrow import fs as pafs
         filesystem, path = self._pyarrow(prefix)
-        try:
-            infos = filesystem.get_file_info(pafs.FileSelector(path, recursive=recursive))
-        except FileNotFoundError:
-            return
         base = path.rstrip("/") + "/"
-        for info in infos:
-            rel = info.path[len(base):] if info.path.startswith(base) else info.base_name
-            is_dir = info.type == pafs.FileType.Directory
-            mtime = info.mtime or datetime.now(timezone.utc)
-            yield prefix + rel + ("/" if is_dir else ""), is_dir, None if is_dir else info.size, mtime
+        folders = [path]
+        while folders:
+            # One folder at a time: the listing of a whole tree may not fit in memory.
+            for info in filesystem.get_file_info(pafs.FileSelector(folders.pop(), allow_not_found=True)):
+                rel = info.path[len(base):] if info.path.startswith(base) else info.base_name
+                is_dir = info.type == pafs.FileType.Directory
+                mtime = info.mtime or datetime.now(timezone.utc)
+                yield prefix + rel + ("/" if is_dir else ""), is_dir, None if is_dir else info.size, mtime
+                if is_dir and recursive:
+                    folders.append(info.path)
 
     def open_input(self, uri: str):
         """The stored file for random access (a ``pyarrow.NativeFile``)."""

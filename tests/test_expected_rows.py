@@ -77,12 +77,19 @@ def test_stored_pages(pages, registered):
 
 
 def test_page_bodies_are_not_shuffled(pages):
-    for job in (links.extract_links, links.list_directories, links.list_files, snapshots.listing_changes):
+    for job in (links.extract_links, links.list_directories, links.list_files, snapshots.listing_changes, snapshots.latest_good_pages):
         plan = job(pages)._jdf.queryExecution().executedPlan().toString()
         below = [line for line in plan.splitlines() if "Aggregate(" in line or "Sort [" in line]
         assert below and not any("html" in line for line in below), job.__name__
 
 
+def test_latest_good_pages_beyond_the_broadcast_limit(pages, monkeypatch):
+    near = rows(snapshots.latest_good_pages(pages))
+    monkeypatch.setattr(snapshots, "BROADCAST_ROW_LIMIT", 0)
+    assert rows(snapshots.latest_good_pages(pages)) == near
+    assert [r[:2] for r in near] == [(HOST, 3), (HOST + "a/", 4), (HOST + "c/", 6)]
+
+
 def test_crawl_records_failed_listings(spark, pages, registered):
     state = tempfile.mkdtemp(prefix="run-crawl-")
     found = crawl(registered, ReplayPages(pages), state, retries=2)

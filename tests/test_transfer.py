@@ -12,6 +12,7 @@ from collections import defaultdict
 import pytest
 from pyspark import cloudpickle
 
+from arcmirror.operators import transfer
 from arcmirror.operators.transfer import transfer_files, transfer_with_retry
 from arcmirror.plans import jobs
 from arcmirror.plans.mirror import mirror_archive
@@ -256,3 +257,26 @@ def test_live_listing_covers_nested_folders(spark, folder):
     assert got == {(base + "a/", True, None), (base + "a/b/", True, None), (base + "c/", True, None),
                    (base + "empty/", True, None), (base + "a/x.bin", False, 5), (base + "a/b/y.bin", False, 5),
                    (base + "c/.tmp.part", False, 5), (base + "top.bin", False, 5)}
+
+
+def test_a_lane_forgets_finished_urls():
+    """Rows arrive by URL; only the newest URL and those in progress are remembered."""
+    lane = transfer._Lane(None, None, 0.0, None)
+    lane._push = lambda *_: None
+    for k in range(100):
+        lane.add({"file_url": f"u{k}"})
+        lane.counters[f"u{k}"] = 1
+        if k % 10:
+            lane.active.pop(f"u{k}")
+            lane._forget(f"u{k}")
+    assert sorted(lane.counters) == sorted({f"u{k}" for k in range(0, 100, 10)} | {"u99"})
+
+
+def test_unmounted_folders_are_listed_level_by_level(tmp_path):
+    for name in ("a/b/c/x", "a/y", "z"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"12")
+    found = {(path.removeprefix(f"{tmp_path}/"), is_dir, size) for path, is_dir, size, _ in Storage().list_tree(str(tmp_path))}
+    assert found == {("a/", True, None), ("a/b/", True, None), ("a/b/c/", True, None), ("a/b/c/x", False, 2), ("a/y", False, 2), ("z", False, 2)}
+    assert len(list(Storage().list_tree(str(tmp_path), recursive=False))) == 2
+    assert not list(Storage().list_tree(f"{tmp_path}/absent"))
