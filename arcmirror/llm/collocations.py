@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcmirror.llm.arrays import LOWER, Words, mix, slices, span_hashes, text_buffer
+from arcmirror.llm.bitmaps import BITS, bitmap_of, is_set
 from arcmirror.llm.storage import stored
 from arcmirror.operators.common import bounded_broadcast
 from arcmirror.sources.tables import read_table
 
 #: Words of the longest phrase.
 LONGEST = 5
-#: Bits of each bitmap, as a power of two (16 MB).
-BITS = 27
 #: Hashes that a task gathers before it passes on their counts.
 GATHERED = 3_000_000
 
@@ -74,7 +73,7 @@ def _starts(words: Words, joined: np.ndarray, bitmaps: list[np.ndarray]) -> list
     flags = [np.ones(len(joined), bool), joined]
     for size, bitmap in enumerate(bitmaps, 2):
         bit = _bits(words, size)
-        known = flags[-1] & (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        known = flags[-1] & is_set(bitmap, bit)
         flags[-1] = known
         flags.append(known & np.append(known[1:], False))
     return flags
@@ -103,12 +102,7 @@ def frequent_parts(texts: DataFrame, least: int, bitmaps: list[np.ndarray]) -> n
     """The bitmap of pairs (or, given theirs, of triples) that may occur ``least``
     times or more."""
     counts = texts.select("text").mapInArrow(lambda batches: part_counts(batches, bitmaps), "bit int, n int").groupBy("bit").agg(F.sum("n").alias("n"))
-    frequent = stored(counts.where(F.col("n") >= least).select((F.col("bit") + 1).cast("long").alias("bit")), "frequent-parts")
-    parts = frequent.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bitmap = np.zeros((2**(BITS - 15), 4096), np.uint8)
-    for row in parts.toLocalIterator():
-        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
-    return bitmap.ravel()
+    return bitmap_of(stored(counts.where(F.col("n") >= least).select("bit"), "frequent-parts"))
 
 
 def _texts(words: Words, at: np.ndarray, valid: np.ndarray) -> pa.Array:

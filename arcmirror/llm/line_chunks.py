@@ -61,9 +61,15 @@ def kept_text() -> Column:
         F.array_join(F.filter("lines", lambda _, k: ~F.array_contains("gone", k)), "\n"))
 
 
-def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The rows with repeated chunks of lines cut from ``text``."""
-    return mark_repeated_chunks(documents).select(F.col("doc").withField("text", kept_text()).alias("doc")).select("doc.*")
+def remove_repeated_chunks(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """The rows with repeated chunks of lines cut from ``text``.
+
+    ``drop_emptied`` leaves out rows that lost lines and have no written one left:
+    other documents hold all of their text.  Rows that were empty before stay."""
+    marked = mark_repeated_chunks(documents).withColumn("kept", kept_text())
+    if drop_emptied:
+        marked = marked.where((F.size("gone") == 0) | F.col("kept").rlike(r"\S"))
+    return marked.select(F.col("doc").withField("text", F.col("kept")).alias("doc")).select("doc.*")
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

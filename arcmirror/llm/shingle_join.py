@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmirror.llm.arrays import mix, slices, window_hashes, words_of
+from arcmirror.llm.bitmaps import BITS, bitmap_of, is_set
 from arcmirror.llm.components import components
 from arcmirror.llm.storage import stored
 from arcmirror.sources.tables import read_table
@@ -106,6 +107,21 @@ def describe_sets(batches, words: int, percent: int, frequent: np.ndarray) -> It
             "head": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(runs[order]))})
 
 
+def shared_runs(batches, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each set's runs that another set may have too."""
+    for batch in batches:
+        runs = batch.column("head").flatten()
+        shared = is_set(bitmap, runs.to_numpy().view(np.uint64) >> np.uint64(64 - BITS))
+        owner = np.repeat(np.arange(batch.num_rows), batch.column("head").value_lengths().to_numpy())
+        yield pa.record_batch({"set_id": batch.column("set_id").take(pa.array(owner[shared])), "gram": runs.filter(pa.array(shared))})
+
+
+def texts_in_blocks(batches, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows that may be members of a block."""
+    for batch in batches:
+        yield batch.filter(pa.array(is_set(bitmap, batch.column("row").to_numpy().view(np.uint64) >> np.uint64(64 - BITS))))
+
+
 def full_sets(batches, words: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         keys, first = ordered_sets(batch.column("text"), words, frequent)
@@ -231,7 +247,10 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, percent: int = 9
     heads = sets.select("set_id", F.explode("head").alias("gram"))
     hubs = stored(heads.groupBy("gram").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("other"))
                   .where("hub < other").drop("other"), "shingle-hubs")
-    blocks = components(heads.join(hubs, "gram").select("set_id", "hub"))
+    # Most runs are in one set only.  The bitmap keeps them out of the join.
+    bitmap = bitmap_of(hubs.select(F.shiftrightunsigned("gram", 64 - BITS).alias("bit")))
+    shared = sets.select("set_id", "head").mapInArrow(lambda b: shared_runs(b, bitmap), "set_id long, gram long")
+    blocks = components(shared.join(hubs, "gram").select("set_id", "hub"))
 
     members = (sets.groupBy("set_id").agg(F.min("row").alias("row"), F.min("n").alias("n"))
                .join(blocks.withColumnRenamed("node", "set_id"), "set_id"))
@@ -245,7 +264,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, percent: int = 9
     alone = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(bins)).alias("block"), F.lit(0).alias("part")))
     placed = members.join(sizes.withColumn("parts", parts), "root").select(
         "row", "set_id", F.when(F.col("parts") > 1, pairs).otherwise(alone).alias("places"))
-    links = (documents.select("row", "text").join(placed, "row")
+    # Texts without a partner needn't be moved.
+    among = bitmap_of(members.select(F.shiftrightunsigned("row", 64 - BITS).alias("bit")))
+    links = (documents.select("row", "text").mapInArrow(lambda b: texts_in_blocks(b, among), "row long, text string").join(placed, "row")
              .mapInArrow(lambda b: full_sets(b, words, frequent),
                          "set_id long, places array<struct<block:long,part:int>>, grams array<long>")
              .select("set_id", "grams", F.inline("places"))
