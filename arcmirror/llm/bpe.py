@@ -5,6 +5,8 @@ and its merge table.  The distinct pieces of a slice of texts become
 token-position rows; a recursive query joins neighbouring tokens with the
 merge table and contracts each piece's leftmost pair of minimum rank, until
 no pair merges.  An ordered aggregation turns token rows back into bytes.
+A piece that stays long (a million letters without a space) would take a round
+for each of its tokens; it merges in the same order from a heap of its pairs.
 
 A text splits into segments before white space.  No piece of the split pattern
 crosses such a boundary, so each distinct segment is split once per slice, and
@@ -15,7 +17,9 @@ its pieces in order.
 from __future__ import annotations
 
 import base64
+import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +34,14 @@ from arcmirror.sources.tables import read_table
 #: signs, each with at most one space before it, and white space).
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces up to this many bytes take the query that merges one pair a round.
+#: Longer pieces are first cut where no token of the vocabulary holds both
+#: neighbouring bytes: no merge crosses such a place.
 SHORT_BYTES = 64
 
 #: One round: ``best`` finds each piece's leftmost pair of minimum rank, and
 #: ``cut`` what follows that pair.  A row knows its right neighbour
 #: (npos, ntok), so no window function is needed after the start.
-MERGE_SHORT_SQL = """
+MERGE_SQL = """
 with recursive parts as (
   select piece, pos, tok, lead(pos) over w as npos, lead(tok) over w as ntok, 0 as round
   from start window w as (partition by piece order by pos)
@@ -56,23 +61,6 @@ select piece, pos, tok from parts join (select piece, max(round) as round from p
 order by piece, pos
 """
 
-#: One round over long pieces: every occurrence of the piece's minimum-rank
-#: pair merges at once, from the left and without overlap, which gives the
-#: same tokens in fewer rounds.  ``turn`` counts along a run of adjoining
-#: occurrences; every other one merges.
-MERGE_LONG_ROUND_SQL = """
-with pairs as (
-  select piece, pos, tok, lead(tok) over w as ntok, row_number() over w as n
-  from start window w as (partition by piece order by pos)),
-found as (
-  select p.*, m.id, m.id is not null and m.id = min(m.id) over (partition by piece) as hit
-  from pairs p left join merges m on m.pair = (tok::bigint << 32) | ntok),
-runs as (select *, n - row_number() over (partition by piece, hit order by pos) as run from found),
-turns as (select *, hit and row_number() over (partition by piece, hit, run order by pos) % 2 = 1 as merged from runs),
-kept as (select *, lag(merged, 1, false) over (partition by piece order by pos) as gone from turns)
-select piece, pos, case when merged then id else tok end as tok from kept where not gone order by piece, pos
-"""
-
 DECODE_SQL = """
 select piece, unhex(string_agg(hex(bytes), '' order by pos)) as bytes
 from tokens join vocabulary using (id) group by piece
@@ -101,6 +89,11 @@ class Merger:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        data = np.frombuffer(b"".join(ranks), np.uint8)
+        inner = np.ones(len(data), bool)
+        inner[np.cumsum([len(token) for token in ranks]) - 1] = False
+        self.adjoining = np.zeros((256, 256), bool)
+        self.adjoining[data[:-1][inner[:-1]], data[1:][inner[:-1]]] = True
         pairs = [(ranks[token[:k]] << 32 | ranks[token[k:]], rank) for token, rank in ranks.items()
                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
         self._table("merges", pair=np.array([p for p, _ in pairs], np.int64), id=np.array([i for _, i in pairs], np.int32))
@@ -111,29 +104,50 @@ class Merger:
         self.db.execute(f"create or replace table {name} as select * from given")
         self.db.unregister("given")
 
-    def _start(self, pieces: list[bytes]) -> int:
-        """Token-position rows of single bytes; returns their number."""
+    def cut(self, piece: bytes) -> list[bytes]:
+        """``piece`` in parts that no merge joins."""
+        data = np.frombuffer(piece, np.uint8)
+        cuts = [0, *(np.flatnonzero(~self.adjoining[data[:-1], data[1:]]) + 1).tolist(), len(piece)]
+        return [piece[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of ``pieces`` in order, and the number in each piece."""
         lengths = np.array([len(p) for p in pieces])
         data = np.frombuffer(b"".join(pieces), np.uint8)
         self._table("start", piece=np.repeat(np.arange(len(pieces)), lengths),
                     pos=np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths), tok=self.byte_ids[data])
-        return len(data)
-
-    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens of ``pieces`` in order, and the number in each piece."""
-        if len(pieces[0]) <= SHORT_BYTES:
-            self._start(pieces)
-            rows = self.db.execute(MERGE_SHORT_SQL).fetchnumpy()
-        else:
-            left = self._start(pieces)
-            while True:
-                rows = self.db.execute(MERGE_LONG_ROUND_SQL).fetchnumpy()
-                if len(rows["tok"]) == left:
-                    break
-                left = len(rows["tok"])
-                self._table("start", **rows)
+        rows = self.db.execute(MERGE_SQL).fetchnumpy()
         return np.asarray(rows["tok"], np.int32), np.bincount(rows["piece"], minlength=len(pieces))
 
+    def merge_long(self, piece: bytes) -> np.ndarray:
+        """The tokens of one piece of any length.
+
+        ``ends`` holds where the token that starts at a byte ends (0: none does).
+        A heap entry is a pair's rank and place; it is out of date when the pair
+        there has another rank by now."""
+        size = len(piece)
+        ends, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+
+        def rank(start: int) -> int | None:
+            middle = ends[start]
+            return self.ranks.get(piece[start:ends[middle]]) if 0 < middle < size else None
+
+        heap = [r << 40 | k for k in range(size - 1) if (r := rank(k)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            code = heapq.heappop(heap)
+            start = code & (1 << 40) - 1
+            if rank(start) != code >> 40:
+                continue
+            middle = ends[start]
+            ends[start], ends[middle] = ends[middle], 0
+            if ends[start] < size:
+                before[ends[start]] = start
+            for k in (before[start], start):
+                if k >= 0 and (r := rank(k)) is not None:
+                    heapq.heappush(heap, r << 40 | k)
+        return np.array([self.ranks[piece[k:end]] for k, end in enumerate(ends) if end], np.int32)
+
     def split(self, segments: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct pieces, each segment's pieces by their index, one
         segment after another, and the number of pieces in each segment."""
@@ -151,20 +165,28 @@ class Merger:
 
     def encode(self, pieces: list[str]) -> pa.ListArray:
         """The token ids of each piece."""
-        coded = [piece.encode() for piece in pieces]
-        whole = [k for k, piece in enumerate(coded) if piece in self.ranks]
-        rest = [k for k, piece in enumerate(coded) if piece not in self.ranks]
-        short = [k for k in rest if len(coded[k]) <= SHORT_BYTES]
-        long = [k for k in rest if len(coded[k]) > SHORT_BYTES]
-        tokens, sizes = [np.array([self.ranks[coded[k]] for k in whole], np.int32)], [np.ones(len(whole), np.int64)]
-        for group in [short[k:k + 50_000] for k in range(0, len(short), 50_000)] + ([long] if long else []):
-            part, counts = self.merge([coded[k] for k in group])
-            tokens.append(part)
+        parts, bounds, whole, short, long = [], [0], [], [], []
+        for piece in map(str.encode, pieces):
+            if piece in self.ranks:
+                whole.append(len(parts))
+                parts.append(piece)
+            else:
+                for part in self.cut(piece) if len(piece) > SHORT_BYTES else [piece]:
+                    (short if len(part) <= SHORT_BYTES else long).append(len(parts))
+                    parts.append(part)
+            bounds.append(len(parts))
+        tokens, sizes = [np.array([self.ranks[parts[k]] for k in whole], np.int32)], [np.ones(len(whole), np.int64)]
+        for k in range(0, len(short), 50_000):
+            merged, counts = self.merge([parts[k] for k in short[k:k + 50_000]])
+            tokens.append(merged)
             sizes.append(counts)
+        for k in long:
+            tokens.append(self.merge_long(parts[k]))
+            sizes.append(np.array([len(tokens[-1])]))
         lists = pa.ListArray.from_arrays(_offsets(np.concatenate(sizes)), np.concatenate(tokens))
-        place = np.empty(len(coded), np.int64)
-        place[whole + short + long] = np.arange(len(coded))
-        return lists.take(pa.array(place))
+        place = np.empty(len(parts), np.int64)
+        place[whole + short + long] = np.arange(len(parts))
+        return _regroup(lists.take(pa.array(place)), np.array(bounds))
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """The bytes of each list of token ids (no ids: empty)."""

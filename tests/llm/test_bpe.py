@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 import pytest
 import tiktoken
@@ -31,6 +33,24 @@ def test_same_ids_as_tiktoken_and_exact_round_trip(spark, encoding):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_long_pieces(spark, encoding):
+    """Unbroken runs of letters, made up for the test."""
+    rng = random.Random(4)
+    alphabets = ["ab", "etaoin", string.ascii_letters, "éèñøßжщю", "日本語中文字", "=-_/&", string.ascii_lowercase + "é語"]
+    texts = ["".join(rng.choices(letters, k=size)) for letters in alphabets for size in (65, 300, 8000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_documents(table, RANK_FILE).collect():
+        assert row.ids == encoding.encode_ordinary(texts[row.doc_id]), texts[row.doc_id][:40]
+        assert bytes(row.decoded) == texts[row.doc_id].encode()
+
+
+def test_a_million_letters(spark):
+    text = "".join(random.Random(6).choices(string.ascii_lowercase, k=1_000_000))
+    row = encode_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANK_FILE).first()
+    assert bytes(row.decoded) == text.encode()
+    assert len(row.ids) < len(text)
+
+
 def test_empty_table(spark):
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), RANK_FILE).count() == 0
 
