@@ -56,9 +56,15 @@ def mark_repeated_chunks(documents: DataFrame) -> DataFrame:
 
 
 def kept_text() -> Column:
-    """The text without its marked lines."""
+    """The text without its marked lines: the stretches between them, joined."""
+    def stretches(x: Column) -> Column:
+        return F.zip_with(F.concat(F.array(F.lit(-1)), x["gone"]), F.concat(x["gone"], F.array(F.size(x["lines"]))),
+                          lambda a, b: F.slice(x["lines"], a + 2, b - a - 1))
+
+    # As a lambda's argument, the lines are split once and not for each stretch.
+    row = F.array(F.struct(F.col("lines").alias("lines"), F.array_sort("gone").alias("gone")))
     return F.when(F.size("gone") == 0, F.col("doc.text")).otherwise(
-        F.array_join(F.filter("lines", lambda _, k: ~F.array_contains("gone", k)), "\n"))
+        F.array_join(F.flatten(F.transform(row, lambda x: F.flatten(stretches(x)))), "\n"))
 
 
 def remove_repeated_chunks(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:

@@ -63,5 +63,14 @@ def test_blank_lines_make_no_run(spark):
     assert {r.doc_id: r.text for r in got} == dict(enumerate([*texts[:3], "three\n\nfour"]))
 
 
+def test_a_very_long_document(spark):
+    pairs = [f"shared {k}\nline {k}" for k in range(100_000)]
+    mixed = "\n".join(f"{pair}\nown {k}\nother {k}" for k, pair in enumerate(pairs))
+    own = "\n".join(f"own {k}\nother {k}" for k in range(len(pairs)))
+    rows = [(k, pair, "", 0, 0) for k, pair in enumerate(pairs)] + [(10**6, mixed, "", 0, 0)]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).where("doc_id = 1000000").first()
+    assert got.text == own
+
+
 def test_empty_table(spark):
     assert remove_repeated_chunks(spark.createDataFrame([], SCHEMA)).count() == 0
