@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from arcmirror.llm import benchmark_leaks
 from arcmirror.llm.benchmark_leaks import find_leaks, least_distance
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string, doc_id int"
@@ -54,6 +55,44 @@ def test_finds_edited_items_and_nothing_else(spark):
         assert edit_distance(pattern, docs[doc_id][1].lower()) <= 0.2 * len(pattern)
 
 
+def test_finds_items_with_typos(spark):
+    """A typo in a third or a half of the words; all texts are made up for the test."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("aeiounrstlm", k=rng.randrange(4, 10))) for _ in range(2000)]
+    text = lambda n: [rng.choice(["the", "of", *rng.choices(vocabulary, k=4)]) for _ in range(n)]
+    items, docs, held = [text(rng.randrange(20, 80)) for _ in range(100)], [], set()
+    for k in range(600):
+        item = k % 100
+        part = list(items[item])
+        for at in rng.sample(range(len(part)), len(part) // (2 + k % 2)):
+            letter = rng.randrange(len(part[at]))
+            part[at] = part[at][:letter] + rng.choice(["", "x", "y" + part[at][letter]]) + part[at][letter + 1:]
+        docs.append((k, " ".join(text(rng.randrange(90)) + part + text(rng.randrange(90))), ""))
+        pattern = " ".join(items[item]).encode()
+        if least_distance(pattern, docs[-1][1].encode()) <= len(pattern) // 5:
+            held.add((k, item))
+    given = spark.createDataFrame([(k, " ".join(w), 0) for k, w in enumerate(items)], ITEMS)
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, DOCS), given).collect()}
+    assert len(held) > 500 and len(found & held) >= 0.95 * len(held)
+
+
+def test_text_without_spaces(spark):
+    signs = [chr(0x4E00 + 37 * k) for k in range(300)]
+    item = "".join(signs[:40])
+    docs = [(1, "".join(signs[100:160]) + item[:20] + "一" + item[21:] + "".join(signs[200:230]), ""), (2, "".join(signs[60:200]), ""),
+            (3, "word " + item + " word", "")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(7, item, 0)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (3, 7)}
+
+
+def test_blocks_of_items(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "BLOCK", 2)
+    items = [(k, " ".join(f"w{k}x{j}" for j in range(30)), 0) for k in range(7)]
+    docs = [(k, "Before " + text + " after", "") for k, text, _ in items]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(k, k, 0) for k in range(7)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert find_leaks(docs, items).count() == 0
