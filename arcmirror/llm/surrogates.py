@@ -1,7 +1,9 @@
 """Replacing personal data by consistent stand-ins.
 
 E-mail addresses, phone and card numbers, IP addresses and personal names are
-found by pattern.  A keyed hash of an entity's plain form (its digits, or its
+found by pattern, names by a first name or a title before them.  Surnames have
+stand-ins of their own, so "Mary Walker", "Ms. Walker" and a later "Walker" still
+belong together.  A keyed hash of an entity's plain form (its digits, or its
 lower-case letters) yields the stand-in, so one person keeps one stand-in in the
 whole corpus, however a number is grouped.  Signs, lengths, letter case, script,
 the gender of a first name and the check digit of a card stay as they were.  A
@@ -19,8 +21,10 @@ from arcmirror.sources.tables import read_table
 
 #: First names by gender and script; a name gets another one of its line.
 FIRST_NAMES = {
-    "female latin": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Maria Sophie Claire Julia Katharina Carmen Lucia",
-    "male latin": "James Robert John Michael David William Richard Joseph Thomas Daniel Pierre Hans Jürgen Carlos Javier Antoine Stefan",
+    "female latin": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Maria Sophie Claire Julia Katharina Carmen Lucia "
+                    "Emma Olivia Anna Laura Emily Hannah Alice Helen Nancy Lisa Margaret Sandra Ashley Emilia Ingrid Isabel Camille Chloé",
+    "male latin": "James Robert John Michael David William Richard Joseph Thomas Daniel Pierre Hans Jürgen Carlos Javier Antoine Stefan "
+                  "Charles Paul Mark George Steven Andrew Kevin Brian Edward Peter Henry Jack Oliver Lukas Miguel Pablo Louis Jacques",
     "female cyrillic": "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
     "male cyrillic": "Иван Дмитрий Сергей Андрей Алексей Николай Михаил Владимир",
 }
@@ -30,24 +34,35 @@ SYLLABLES = {
     "cyrillic": "ба де фо гу ка ле мо ни пе ра со та ве зи",
 }
 
+#: Words before a surname, with or without a full stop.
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora"
+
 _NAMES = "|".join(name for names in FIRST_NAMES.values() for name in names.split())
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
-CARD = r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])"
-PHONE = r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
-NAME = rf"(?<!\p{{L}})(?:{_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
-PATTERN = "|".join((EMAIL, ADDRESS, CARD, PHONE, NAME))
+_HEX = "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = (rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f]*\d)(?:{_HEX}:){{1,6}}:(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w:])")
+CARD = r"(?<![\w.+-])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?![\w-])"
+PHONE = r"(?<![\w.+-])(?:\+\d(?:[ .()/-]{0,2}\d){7,14}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w-])"
+SURNAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*(?!\p{L})"
+NAME = rf"(?<!\p{{L}})(?:(?:{_NAMES})(?: \p{{Lu}}\.)?|(?:{TITLES.replace(' ', '|')})\.?) {SURNAME}"
+PATTERN = "|".join((EMAIL, ADDRESS, LONG_ADDRESS, CARD, PHONE, NAME))
 
 
 def kind_of(entity: Column) -> Column:
     return (F.when(entity.contains("@"), "email").when(entity.rlike(f"^{NAME}$"), "name")
             .when(entity.rlike(r"^[\d.]+$") & (F.length(F.regexp_replace(entity, r"[^.]", "")) == 3) & entity.rlike(f"^{ADDRESS}$"), "address")
-            .when(entity.rlike(f"^{CARD}$"), "card").otherwise("phone"))
+            .when(entity.rlike(f"^{LONG_ADDRESS}$"), "long address").when(entity.rlike(f"^{CARD}$"), "card").otherwise("phone"))
+
+
+def surname_of(name: Column) -> Column:
+    return F.regexp_extract(name, r"([^ ]+)$", 1)
 
 
 def plain_form(kind: Column, entity: Column) -> Column:
-    """What equal entities have in common, however they are written."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).otherwise(F.lower(entity))
+    """What equal entities have in common, however they are written; of a name,
+    the surname."""
+    return F.when(kind.isin("phone", "card"), F.regexp_replace(entity, r"\D", "")).when(kind == "name", F.lower(surname_of(entity))).otherwise(F.lower(entity))
 
 
 def _draw(seed: Column, k: Column, size: int) -> Column:
@@ -76,30 +91,46 @@ def stand_in(kind: Column, plain: Column, key: str, attempt: Column) -> Column:
     domain = F.regexp_extract(plain, r"@(.*)$", 1)
     labels = F.split(domain, r"\.")
     host = F.array_join(F.transform(labels, lambda label, k: F.when(
-        (k == F.size(labels) - 1) | (label == "example"), label).otherwise(_signs(label, F.concat(seed, label)))), ".")
+        (k == F.size(labels) - 1) | (label == "example"), label).otherwise(_signs(label, F.sha2(F.concat(F.lit(f"{key}|host|"), label), 256)))), ".")
     email = F.concat(_signs(F.regexp_extract(plain, "^([^@]*)@", 1), seed), F.lit("@"), host)
     numbers = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: (_draw(seed, k, 223) + 1).cast("string")), ".")
     card = F.concat(F.substr(plain, F.lit(1), F.lit(1)), _signs(F.substr(plain, F.lit(2), F.length(plain) - 2), seed))
     card = F.concat(card, ((_luhn(plain) - _luhn(F.concat(card, F.lit("0"))) + 10) % 10).cast("string"))
     phone = F.concat(F.substr(plain, F.lit(1), F.lit(1)), _signs(F.substr(plain, F.lit(2)), seed))
-    first, name = F.lower(F.split(plain, " ")[0]), F.lit(None).cast("string")
-    for group, names in FIRST_NAMES.items():
-        choices = names.lower().split()
-        parts = SYLLABLES[group.split()[1]].split()
-        surname = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(2) + attempt), lambda k: F.element_at(
-            F.array(*map(F.lit, parts)), _draw(seed, k + 1, len(parts)) + 1)), "")
-        name = F.when(first.isin(choices), F.concat_ws(" ", F.element_at(
-            F.array(*map(F.lit, choices)), _draw(seed, F.lit(0), len(choices)) + 1), surname)).otherwise(name)
-    return (F.when(kind == "email", email).when(kind == "address", numbers).when(kind == "card", card)
+    hexadecimal = F.array_join(F.transform(F.split(plain, ""), lambda c, k: F.when(
+        c == ":", c).otherwise(F.substr(F.lit("123456789abcdef"), _draw(seed, k, 15) + 1, F.lit(1)))), "")
+
+    def surname(script: str) -> Column:
+        parts = SYLLABLES[script].split()
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3) + attempt), lambda k: F.element_at(
+            F.array(*map(F.lit, parts)), _draw(seed, k, len(parts)) + 1)), "")
+
+    name = F.when(plain.rlike(r"\p{IsCyrillic}"), surname("cyrillic")).otherwise(surname("latin"))
+    return (F.when(kind == "email", email).when(kind == "address", numbers).when(kind == "card", card).when(kind == "long address", hexadecimal)
             .when(kind == "name", name).otherwise(phone))
 
 
+def first_name(entity: Column, other: Column) -> Column:
+    """What stands before the surname: a title as it is, a first name as another
+    one of its line.  The surname decides how far along the line, so two first
+    names before one surname stay different."""
+    before = F.regexp_extract(entity, r"^(.*) [^ ]+$", 1)
+    first, out = F.split(before, " ")[0], before
+    for names in FIRST_NAMES.values():
+        line = F.array(*map(F.lit, names.split()))
+        size = len(names.split())
+        moved = F.element_at(line, ((F.array_position(line, first) + _draw(other, F.lit(0), size - 1)) % size + 1).cast("int"))
+        out = F.when(first.isin(names.split()), F.concat(moved, F.substr(before, F.length(first) + 1))).otherwise(out)
+    return out
+
+
 def as_written(kind: Column, entity: Column, other: Column) -> Column:
     """The stand-in in the entity's own format: grouping, or letter case."""
     digits = F.transform(F.split(entity, ""), lambda c, k: F.when(c.rlike(r"\d"), F.substr(
         other, F.length(F.regexp_replace(F.substr(entity, F.lit(1), k + 1), r"\D", "")), F.lit(1))).otherwise(c))
     cased = F.when(entity == F.upper(entity), F.upper(other)).when(entity.rlike(r"^\p{Lu}"), F.initcap(other)).otherwise(other)
-    return F.when(kind.isin("phone", "card"), F.array_join(digits, "")).when(kind == "address", other).otherwise(cased)
+    name = F.concat_ws(" ", first_name(entity, other), F.initcap(other))
+    return F.when(kind == "name", name).when(kind.isin("phone", "card"), F.array_join(digits, "")).when(kind == "address", other).otherwise(cased)
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
@@ -121,6 +152,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str = "surrogates") -> DataFrame:
     """``doc`` (the row with its text rewritten) and ``n_replaced`` of each row.
 
+    A surname that stands alone in a text with the full name is replaced too.
     Texts without personal data, null and empty ones stay as they are.  Whoever
     has ``key`` can test a guess, so keep it secret.
     """
@@ -131,16 +163,21 @@ def replace_personal_data(documents: DataFrame, key: str = "surrogates") -> Data
                    .distinct().withColumn("kind", kind_of(entity)).withColumn("plain", plain_form(F.col("kind"), entity)), "entities")
     swaps = (found.join(assign(found, key), ["kind", "plain"])
              .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct(
-                 "entity", as_written(F.col("kind"), entity, F.col("other"))))).alias("swaps")))
+                 "entity", as_written(F.col("kind"), entity, F.col("other"))))).alias("swaps"),
+                                  F.array_sort(F.collect_set(F.when(F.col("kind") == "name", F.struct(
+                                      F.concat(F.lit(r"(?<!\p{L})\Q"), surname_of(entity), F.lit(r"\E(?!\p{L})")).alias("surname"),
+                                      F.initcap("other").alias("other"))))).alias("surnames")))
     between = F.split("doc.text", PATTERN, -1)
     entities = F.regexp_extract_all("doc.text", F.lit(PATTERN), F.lit(0))
-    text = F.array_join(F.flatten(F.zip_with("between", "entities", lambda a, b: F.array(
+    alone = F.transform("between", lambda piece: F.aggregate("surnames", piece, lambda t, n: F.regexp_replace(t, n.surname, n.other)))
+    n_alone = F.aggregate("surnames", F.lit(0), lambda n, name: n + F.regexp_count(F.array_join("between", "\n"), name.surname))
+    text = F.array_join(F.flatten(F.zip_with(alone, "entities", lambda a, b: F.array(
         a, F.coalesce(F.element_at("swaps", b), F.lit(""))))), "")
     return (rows.join(swaps, "row", "left")
             .withColumn("between", F.when(F.col("swaps").isNotNull(), between))
             .withColumn("entities", F.when(F.col("swaps").isNotNull(), entities))
             .select(F.when(F.col("swaps").isNull(), F.col("doc")).otherwise(F.col("doc").withField("text", text)).alias("doc"),
-                    F.coalesce(F.when(F.col("swaps").isNotNull(), F.size("entities")), F.lit(0)).alias("n_replaced")))
+                    F.coalesce(F.when(F.col("swaps").isNotNull(), F.size("entities") + n_alone), F.lit(0)).alias("n_replaced")))
 
 
 def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,26 @@ def test_consistent_and_distinct(spark):
     assert other.split()[0] in surrogates.FIRST_NAMES["male cyrillic"].split()
 
 
+def test_other_forms(spark):
+    texts = [
+        "Emma Brown met Mary McDonald. Mr. Brown and McDonald left; Brownies stayed.",
+        "Anna Brown and Emma Brown",
+        "+14155550123 or +49 30 12345678", "Card 3782 822463 10005.", "From 2001:db8:0:1:1:1:1:1 and fe80::12 at 12:30:45.",
+        "josé.m@acme.com, ann@acme.com",
+    ]
+    table = spark.createDataFrame([(k, t, "", 0) for k, t in enumerate(texts)], SCHEMA)
+    rows = {r.doc.doc_id: (r.doc.text, r.n_replaced) for r in replace_personal_data(table).collect()}
+    first, other, title, alone = re.fullmatch(r"(\w+ \w+) met (\w+ \w+)\. Mr\. (\w+) and (\w+) left; Brownies stayed\.", rows[0][0]).groups()
+    assert first.split()[1] == title != "Brown" and other.split()[1] == alone != "McDonald" and rows[0][1] == 4
+    anna, emma = rows[1][0].split(" and ")
+    assert emma == first and anna != emma and anna.split()[1] == title
+    assert re.fullmatch(r"\+1\d{10} or \+4\d \d\d \d{8}", rows[2][0]) and rows[2][1] == 2
+    assert re.fullmatch(r"Card 3\d{3} \d{6} \d{5}\.", rows[3][0]) and luhn(re.sub(r"\D", "", rows[3][0])) == luhn("378282246310005")
+    assert re.fullmatch(r"From [\da-f]{4}(:[\da-f]+){7} and [\da-f]{4}::[\da-f]{2} at 12:30:45\.", rows[4][0]) and rows[4][1] == 2
+    one, two = rows[5][0].split(", ")
+    assert one.split("@")[1] == two.split("@")[1] != "acme.com" and "josé" not in one and not set(texts) & {t for t, _ in rows.values()}
+
+
 def test_many_entities_stay_distinct(spark):
     """Short addresses clash often, so some need a second draw."""
     rows = [(k, f"{chr(97 + k // 26)}{chr(97 + k % 26)}@b.org", "", 0) for k in range(400)]
