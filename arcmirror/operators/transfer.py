@@ -56,6 +56,10 @@ TASK_INPUT = ["root_id", "dir_pos", "file_pos", "file_url", "rel_path", "destina
 #: the rows, so batches are kept small.
 TRANSFER_BATCH_ROWS = 256
 
+#: Requests that a transfer partition gets before the work is cut finer than the
+#: cluster's cores.  Each partition ends by waiting out its last retry pauses.
+PARTITION_REQUESTS = 1000
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
@@ -228,6 +232,8 @@ def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_del
     stored = spark.read.parquet(f"{out_path}-requests")
     requests = opener.prepare(with_lanes(stored, "file_url"), "file_url")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None and stop_after is None:
+        n = min(n, max(spark.sparkContext.defaultParallelism, stored.count() // PARTITION_REQUESTS))
     ordered = requests.repartition(max(n, 1), "host", "lane") \
         .sortWithinPartitions("host", "lane", "file_url", "root_id", "dir_pos", "file_pos")
     job = partial(_transfer_partition, opener.client(), storage, float(retry_delay), stop_after, replace)

@@ -331,27 +331,35 @@ def ledger_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The stored table's file is read as a file stream (new files dropped into
 # the folder later are picked up by the next run with the same ``folder``).
 
+#: Bytes of files that a stream takes in at a time.
+STREAM_BATCH = 1 << 30
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return streams.table_stream(spark, tables_dir, f"{name}.parquet", bytes_per_batch=STREAM_BATCH)
+
+
 def stream_manifest_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_run_dir(spark, "stream-manifest")
-    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    pages = _stream(spark, tables_dir, "index_pages")
     return streams.stream_manifest(spark, pages, read_table(spark, tables_dir, "archive_roots"), folder)
 
 
 def stream_pending_transfers_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_run_dir(spark, "stream-pending")
-    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    pages = _stream(spark, tables_dir, "index_pages")
     r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
     return streams.stream_pending_transfers(spark, pages, r, listing, folder)
 
 
 def stream_log_audit_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_run_dir(spark, "stream-log-audit")
-    lines = streams.table_stream(spark, tables_dir, "mirror_log.parquet")
+    lines = _stream(spark, tables_dir, "mirror_log")
     return stream_logs.stream_log_audit(spark, lines, folder)[0]
 
 
 def stream_mirror_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, _, file_host, storage = _replay(spark, tables_dir, "stream-mirror")
-    pages = streams.table_stream(spark, tables_dir, "index_pages.parquet")
+    pages = _stream(spark, tables_dir, "index_pages")
     r, listing = _tables(spark, tables_dir, "archive_roots", "mirror_listing")
     return stream_mirrors.stream_mirror(spark, pages, r, file_host, storage, state, listing=listing)

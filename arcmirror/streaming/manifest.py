@@ -80,15 +80,20 @@ def _run(source: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def table_stream(spark: SparkSession, source_dir: str, pattern: str | None = None,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """Rows of the Parquet files in ``source_dir`` (with ``pattern``: those of the
     file or folder that it names) as a stream, taking ``files_per_batch`` files per
-    micro-batch in the order the files appear."""
+    micro-batch in the order the files appear.
+
+    With ``bytes_per_batch``, a micro-batch takes as many files as fit in that size
+    instead, one at least.  A table of many small files is then read in few
+    micro-batches, each of which has to update the result tables."""
     path = source_dir
     if pattern:
         # As a glob, the last letter in brackets, the path may name one file or a folder of part files.
         path = f"{source_dir.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]"
-    stream = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.option(*limit)
     return stream.schema(spark.read.parquet(path).schema).parquet(path)
 
 

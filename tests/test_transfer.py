@@ -280,3 +280,17 @@ def test_unmounted_folders_are_listed_level_by_level(tmp_path):
     assert found == {("a/", True, None), ("a/b/", True, None), ("a/b/c/", True, None), ("a/b/c/x", False, 2), ("a/y", False, 2), ("z", False, 2)}
     assert len(list(Storage().list_tree(str(tmp_path), recursive=False))) == 2
     assert not list(Storage().list_tree(f"{tmp_path}/absent"))
+
+
+def test_few_requests_share_partitions_and_their_pauses(spark, folder):
+    specs = [(f"https://host-{i}.example/f", f"d/f{i}", 2) for i in range(100)]
+    host = ScriptedHost({url: ["timeout"] for url, _, _ in specs}, {url: b"x" for url, _, _ in specs})
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        ledger = transfer_with_retry(_tasks(spark, folder, specs), host, Storage(), f"{folder}/ledger", retry_delay=0.5)
+    finally:
+        spark.conf.set(key, before)
+    assert [(r.status, r.attempts) for r in ledger.collect()] == [("downloaded", 2)] * 100
+    assert len([name for name in os.listdir(f"{folder}/ledger") if name.endswith(".parquet")]) <= spark.sparkContext.defaultParallelism
