@@ -111,3 +111,15 @@ def test_mirror_stream_restart_copies_each_file_once(spark):
     assert copied <= planned
     statuses = {r.status for r in final.collect()}
     assert statuses <= {"downloaded", "failed", "skipped"}
+
+
+def test_pending_transfers_of_many_small_files_stream_in_one_batch(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    base = tempfile.mkdtemp(prefix="run-stream-small-")
+    os.makedirs(f"{base}/index_pages.parquet")
+    _split(f"{tables}/index_pages.parquet", f"{base}/index_pages.parquet", 6, seed=4)
+    for name in ("archive_roots", "mirror_listing"):
+        pq.write_table(pq.read_table(f"{tables}/{name}.parquet"), f"{base}/{name}.parquet")
+    final = jobs.stream_pending_transfers_job(spark, base, f"{base}/state")
+    assert _rows(final, PLAN_COLUMNS) == _rows(jobs.pending_transfers_job(spark, tables), PLAN_COLUMNS)
+    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
