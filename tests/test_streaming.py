@@ -123,3 +123,16 @@ def test_pending_transfers_of_many_small_files_stream_in_one_batch(spark):
     final = jobs.stream_pending_transfers_job(spark, base, f"{base}/state")
     assert _rows(final, PLAN_COLUMNS) == _rows(jobs.pending_transfers_job(spark, tables), PLAN_COLUMNS)
     assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_table_of_many_small_files_streams_in_one_batch(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    base = tempfile.mkdtemp(prefix="run-stream-small-")
+    os.makedirs(f"{base}/index_pages.parquet")
+    _split(f"{tables}/index_pages.parquet", f"{base}/index_pages.parquet", 6, seed=3)
+    pq.write_table(pq.read_table(f"{tables}/archive_roots.parquet"), f"{base}/archive_roots.parquet")
+    final = jobs.stream_manifest_job(spark, base, f"{base}/state")
+    batch = manifest_from_snapshots(jobs.read_table(spark, tables, "archive_roots"), jobs.read_table(spark, tables, "index_pages"))
+    cols = ["root_id", "dir_pos", "directory", "file_pos", "file_url"]
+    assert _rows(final, cols) == _rows(batch, cols)
+    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
