@@ -19,22 +19,22 @@ from pyspark.sql import functions as F
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 RECORD_LINE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - (DEBUG|INFO|WARNING|ERROR|CRITICAL) - "
 
-SKIPPED = r"(?s)^Skipping existing: (.*)$"
-DOWNLOADED = r"(?s)^Downloaded: (.*)$"
+SKIPPED = "Skipping existing: "
+DOWNLOADED = "Downloaded: "
 ATTEMPT_FAILED = r"(?s)^Retry (\d+) failed for (.*?): (.*)$"
-FAILED = r"(?s)^Failed permanently: (.*)$"
-TASK_ERROR = r"(?s)^Task failed: (.*)$"
+FAILED = "Failed permanently: "
+TASK_ERROR = "Task failed: "
 
 
 def record_time(line: Column) -> Column:
     """The record's time as a UTC timestamp (null when the text is not a
     valid date and time)."""
-    text = F.regexp_extract(line, RECORD_LINE, 1)
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss,SSSX"))
+    text = F.when(line.rlike(RECORD_LINE), F.concat(F.substring(line, 1, 19), F.lit("."), F.substring(line, 21, 3), F.lit("Z")))
+    return text.try_cast("timestamp")
 
 
 def is_record_line(line: Column) -> Column:
-    return line.rlike(RECORD_LINE) & record_time(line).isNotNull()
+    return record_time(line).isNotNull()
 
 
 def record_level(line: Column) -> Column:
@@ -46,26 +46,29 @@ def record_message(line: Column) -> Column:
     return F.regexp_replace(line, RECORD_LINE, "")
 
 
+def _after(prefix: str, message: Column) -> Column:
+    return message.substr(F.lit(len(prefix) + 1), F.length(message))
+
+
 def event_of(message: Column) -> Column:
-    return (F.when(message.rlike(SKIPPED), "skipped")
-            .when(message.rlike(DOWNLOADED), "downloaded")
-            .when(message.rlike(ATTEMPT_FAILED), "attempt_failed")
-            .when(message.rlike(FAILED), "failed")
-            .when(message.rlike(TASK_ERROR), "error")
+    return (F.when(message.startswith(SKIPPED), "skipped")
+            .when(message.startswith(DOWNLOADED), "downloaded")
+            .when(message.startswith("Retry ") & message.rlike(ATTEMPT_FAILED), "attempt_failed")
+            .when(message.startswith(FAILED), "failed")
+            .when(message.startswith(TASK_ERROR), "error")
             .otherwise("other"))
 
 
 def event_fields(event: Column, message: Column) -> dict[str, Column]:
     """local_path, file_url, attempt and error of a parsed message."""
-    def part(pattern: str, group: int) -> Column:
-        return F.regexp_extract(message, pattern, group)
+    def part(group: int) -> Column:
+        return F.regexp_extract(message, ATTEMPT_FAILED, group)
     return {
-        "local_path": F.when(event == "skipped", part(SKIPPED, 1))
-                       .when(event == "downloaded", part(DOWNLOADED, 1)),
-        "file_url": F.when(event == "attempt_failed", part(ATTEMPT_FAILED, 2))
-                     .when(event == "failed", part(FAILED, 1)),
-        "attempt": F.when(event == "attempt_failed", part(ATTEMPT_FAILED, 1).try_cast("int")),
-        "error": F.when(event == "attempt_failed", part(ATTEMPT_FAILED, 3))
-                  .when(event == "error", part(TASK_ERROR, 1)),
+        "local_path": F.when(event == "skipped", _after(SKIPPED, message))
+                       .when(event == "downloaded", _after(DOWNLOADED, message)),
+        "file_url": F.when(event == "attempt_failed", part(2))
+                     .when(event == "failed", _after(FAILED, message)),
+        "attempt": F.when(event == "attempt_failed", part(1).try_cast("int")),
+        "error": F.when(event == "attempt_failed", part(3))
+                  .when(event == "error", _after(TASK_ERROR, message)),
     }
-

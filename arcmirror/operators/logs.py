@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.logs import (event_fields, event_of, is_record_line, record_level,
-                              record_message, record_time)
+from ..functions.logs import event_fields, event_of, record_level, record_message, record_time
 
 #: Lines per block in the closest-record lookup; bounds window partitions.
 LINE_BLOCK = 4096
@@ -27,24 +26,26 @@ QUARANTINE_COLUMNS = ["log_path", "line_no", "text", "reason"]
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``kind``, ``block`` and ``local_owner`` (the closest
-    record at or before the line inside its block).
+    """Distinct lines with ``kind``, the record's ``ts``, ``block`` and
+    ``local_owner`` (the closest record at or before the line inside its block).
 
     One shuffle by (log_path, block) serves the de-duplication (copies share
     log_path and line_no, hence the block), the in-block window and the
-    per-block aggregate built on this table.
+    per-block aggregate built on this table.  Each line is read once, before that
+    shuffle; the outcome travels as one column, so that every user of the table
+    needs the same shuffle.
     """
     line = F.col("line")
-    blocked = lines.select("log_path", "line_no", "line",
-                           F.floor(F.col("line_no") / LINE_BLOCK).alias("block"))
+    blocked = lines.select("log_path", "line_no", F.floor(F.col("line_no") / LINE_BLOCK).alias("block"),
+                           F.struct(line, record_time(line).alias("ts")).alias("read"))
     once = blocked.repartition("log_path", "block").dropDuplicates(["log_path", "block", "line_no"])
-    kind = F.when(is_record_line(line), "record").when(line.rlike("^[0-9]"), "cut_short") \
+    kind = F.when(F.col("read.ts").isNotNull(), "record").when(F.col("read.line").rlike("^[0-9]"), "cut_short") \
         .otherwise("continuation")
     upto_here = Window.partitionBy("log_path", "block").orderBy("line_no") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    classified = once.withColumn("kind", kind)
-    record_no = F.when(F.col("kind") == "record", F.col("line_no"))
-    return classified.withColumn("local_owner", F.max(record_no).over(upto_here))
+    record_no = F.when(F.col("read.ts").isNotNull(), F.col("line_no"))
+    return once.withColumn("local_owner", F.max(record_no).over(upto_here)) \
+        .select("log_path", "line_no", "block", "read.*", kind.alias("kind"), "local_owner")
 
 
 def _continuations(classified: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def parse_mirror_log(lines: DataFrame) -> DataFrame:
     records = classified.where(F.col("kind") == "record").join(extra, ["log_path", "block", "line_no"], "left")
     head = record_message(F.col("line"))
     message = F.when(F.col("extra").isNull(), head).otherwise(F.concat(head, F.lit("\n"), F.col("extra")))
-    parsed = records.select("log_path", "line_no", record_time(F.col("line")).alias("ts"),
+    parsed = records.select("log_path", "line_no", "ts",
                             record_level(F.col("line")).alias("level"), message.alias("message"))
     parsed = parsed.withColumn("event", event_of(F.col("message")))
     fields = event_fields(F.col("event"), F.col("message"))

@@ -136,3 +136,14 @@ def test_table_of_many_small_files_streams_in_one_batch(spark):
     cols = ["root_id", "dir_pos", "directory", "file_pos", "file_url"]
     assert _rows(final, cols) == _rows(batch, cols)
     assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_log_of_many_small_files_streams_in_one_batch(spark):
+    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+    base = tempfile.mkdtemp(prefix="run-stream-small-")
+    os.makedirs(f"{base}/mirror_log.parquet")
+    _split(f"{tables}/mirror_log.parquet", f"{base}/mirror_log.parquet", 6, seed=5)
+    final = jobs.stream_log_audit_job(spark, base, f"{base}/state")
+    parsed = parse_mirror_log(jobs.read_table(spark, tables, "mirror_log"))
+    assert _rows(final, RECORD_COLUMNS) == _rows(records_of(parsed), RECORD_COLUMNS)
+    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
