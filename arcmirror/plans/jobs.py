@@ -209,8 +209,9 @@ def lost_downloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ledger_from_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the ledger of past runs from their logs and append it to the
-    ledger table of a run folder."""
-    ledger = log_ledger.ledger_from_logs(logs.records_of(_parsed_log(spark, tables_dir)), _plan_once(spark, tables_dir))
+    ledger table of a run folder.  The parsed records are stored first, as several
+    steps read them."""
+    ledger = log_ledger.ledger_from_logs(parse_mirror_log_job(spark, tables_dir), _plan_once(spark, tables_dir))
     path = f"{new_run_dir(spark, 'ledger-from-logs')}/ledger"
     ledger.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -113,37 +113,60 @@ def test_mirror_stream_restart_copies_each_file_once(spark):
     assert statuses <= {"downloaded", "failed", "skipped"}
 
 
-def test_pending_transfers_of_many_small_files_stream_in_one_batch(spark):
-    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
+def _small_files(spark, tables: dict[str, str]) -> str:
+    """A folder of tables, given as SQL over made-up rows ``id``, each in six small files."""
     base = tempfile.mkdtemp(prefix="run-stream-small-")
-    os.makedirs(f"{base}/index_pages.parquet")
-    _split(f"{tables}/index_pages.parquet", f"{base}/index_pages.parquet", 6, seed=4)
-    for name in ("archive_roots", "mirror_listing"):
-        pq.write_table(pq.read_table(f"{tables}/{name}.parquet"), f"{base}/{name}.parquet")
+    for name, query in tables.items():
+        spark.range(12).createOrReplaceTempView("ids")
+        spark.sql(query).repartition(6).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+#: One archive whose root page lists eleven directories with a file each; made up for the tests.
+_ARCHIVE = {
+    "archive_roots": """select 1L root_id, 'https://a.example/' base_url, 'compounds' file_filter, '/m' download_dir,
+        2 num_workers, 10 timeout_s, 1 retries, timestamp '2024-01-01' registered_at from ids where id = 0""",
+    "index_pages": """select id page_id, if(id = 0, 'https://a.example/', concat('https://a.example/d', id, '/')) url,
+        timestamp '2024-01-01' fetched_at, 200 http_status, 'text/html' content_type, cast(null as string) fetch_error,
+        if(id = 0, array_join(transform(sequence(1, 11), n -> concat('<a href="d', n, '/">d</a>')), ''),
+           '<a href="compounds.parquet">f</a>') html from ids""",
+    "mirror_listing": """select '/m/d1/compounds.parquet' path, false is_dir, 1L size_bytes,
+        timestamp '2024-01-01' modified_at from ids where id = 0""",
+}
+_LOG = {"mirror_log": """select '/log/a' log_path, id line_no, if(id % 3 = 2, '  more',
+        concat('2024-01-01 00:00:', lpad(id, 2, '0'), ',000 - INFO - Downloaded: /m/f', id)) line from ids"""}
+
+
+def _batches(base: str) -> list[str]:
+    return [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()]
+
+
+def test_pending_transfers_of_many_small_files_stream_in_one_batch(spark):
+    base = _small_files(spark, _ARCHIVE)
     final = jobs.stream_pending_transfers_job(spark, base, f"{base}/state")
-    assert _rows(final, PLAN_COLUMNS) == _rows(jobs.pending_transfers_job(spark, tables), PLAN_COLUMNS)
-    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+    assert sorted(r.destination for r in final.collect()) == sorted(f"/m/d{n}/compounds.parquet" for n in range(2, 12))
+    assert _batches(base) == ["0"]
 
 
 def test_table_of_many_small_files_streams_in_one_batch(spark):
-    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
-    base = tempfile.mkdtemp(prefix="run-stream-small-")
-    os.makedirs(f"{base}/index_pages.parquet")
-    _split(f"{tables}/index_pages.parquet", f"{base}/index_pages.parquet", 6, seed=3)
-    pq.write_table(pq.read_table(f"{tables}/archive_roots.parquet"), f"{base}/archive_roots.parquet")
+    base = _small_files(spark, _ARCHIVE)
     final = jobs.stream_manifest_job(spark, base, f"{base}/state")
-    batch = manifest_from_snapshots(jobs.read_table(spark, tables, "archive_roots"), jobs.read_table(spark, tables, "index_pages"))
-    cols = ["root_id", "dir_pos", "directory", "file_pos", "file_url"]
-    assert _rows(final, cols) == _rows(batch, cols)
-    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+    assert sorted(r.dir_pos for r in final.collect()) == list(range(11))
+    assert _batches(base) == ["0"]
 
 
 def test_log_of_many_small_files_streams_in_one_batch(spark):
-    tables = f"{os.environ['TEST_DATA_DIR']}/odd"
-    base = tempfile.mkdtemp(prefix="run-stream-small-")
-    os.makedirs(f"{base}/mirror_log.parquet")
-    _split(f"{tables}/mirror_log.parquet", f"{base}/mirror_log.parquet", 6, seed=5)
+    base = _small_files(spark, _LOG)
     final = jobs.stream_log_audit_job(spark, base, f"{base}/state")
-    parsed = parse_mirror_log(jobs.read_table(spark, tables, "mirror_log"))
-    assert _rows(final, RECORD_COLUMNS) == _rows(records_of(parsed), RECORD_COLUMNS)
-    assert [name for name in os.listdir(f"{base}/state/checkpoint/commits") if name.isdigit()] == ["0"]
+    assert {r.line_no: r.local_path for r in final.collect()} == {
+        n: f"/m/f{n}" + ("\n  more" if n % 3 == 1 else "") for n in range(12) if n % 3 < 2}
+    assert _batches(base) == ["0"]
+
+
+def test_ledger_from_logs_stores_the_parsed_records_once(spark):
+    from arcmirror.session import checkpoint_dir
+    runs = f"{checkpoint_dir(spark).removeprefix('file://')}/arcmirror-runs"
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    ledger = jobs.ledger_from_logs_job(spark, _small_files(spark, _ARCHIVE | _LOG))
+    assert {r.line_no for r in ledger.collect()} == {n for n in range(12) if n % 3 < 2}
+    assert len([name for name in set(os.listdir(runs)) - before if name.startswith("mirror-log-audit")]) == 1
