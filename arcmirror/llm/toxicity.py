@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcmirror.llm.arrays import mix, slices, span_hashes, words_of
+from arcmirror.llm.storage import stored
 from arcmirror.sources.tables import read_table
 
 #: Terms that name groups of people; those of one line swap for each other.
@@ -125,12 +126,26 @@ def sample_features(batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(out)
 
 
+def sampled(labelled: DataFrame) -> DataFrame:
+    """``TRAINING_ROWS`` rows at most, labelled 0 or 1, chosen by a hash of ``doc_id``."""
+    return labelled.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+
+
+def training_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of the rows that ``train`` chooses from the
+    join of both tables.
+
+    The choice is made among ids, so only the texts chosen are moved."""
+    chosen = stored(sampled(texts.select("doc_id").join(labels, "doc_id")).select("doc_id").distinct(), "training-ids")
+    texts, labels = (t.join(F.broadcast(chosen), "doc_id", "left_semi") for t in (texts, labels))
+    return texts.join(labels, "doc_id").select("doc_id", "text", "label")
+
+
 def train(labelled: DataFrame) -> Model:
     """A model from ``doc_id``, ``text`` and ``label`` (0 or 1; others ignored),
     fitted on ``TRAINING_ROWS`` rows at most, chosen by a hash of ``doc_id``."""
-    sample = (labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    rows = (sample.select("text", "label").repartition(sample.sparkSession.sparkContext.defaultParallelism)
+    sample = sampled(labelled.select("doc_id", "text", "label"))
+    rows = (sample.select("text", F.col("label").cast("int").alias("label")).repartition(sample.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(sample_features, "label int, found array<int>, gained array<int>, lost array<int>").toArrow())
     labels = rows["label"].to_numpy().astype(float)
 
@@ -167,7 +182,7 @@ def held_out(doc_id: str = "doc_id"):
 def train_on_tables(spark: SparkSession, tables_dir: str) -> Model:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     texts = read_table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
-    return train(texts.join(labels, "doc_id"))
+    return train(training_texts(texts, labels))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from arcmirror.llm.toxicity import score_documents, swap_terms, toxicity_scores, train
+from arcmirror.llm.toxicity import TRAINING_ROWS, score_documents, swap_terms, toxicity_scores, train, training_texts
 
 SCHEMA = "doc_id long, text string, score string"
 
@@ -54,3 +54,14 @@ def test_little_training_data(spark, rows):
     model = train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
     assert score_documents(spark.createDataFrame([], SCHEMA), model).count() == 0
     assert 0 <= score_documents(spark.createDataFrame([(1, "a", "")], SCHEMA), model).first().score <= 1
+
+
+def test_only_chosen_texts_are_moved(spark):
+    ids = spark.range(3 * TRAINING_ROWS).withColumnRenamed("id", "doc_id")
+    texts = ids.selectExpr("doc_id", "concat('text ', doc_id) as text")
+    labels = ids.selectExpr("doc_id", "case doc_id % 3 when 2 then null else doc_id % 3 end as label")
+    rows = training_texts(texts, labels)
+    assert rows.count() == TRAINING_ROWS
+    assert rows.where("text <> concat('text ', doc_id) or label <> doc_id % 3").count() == 0
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 2 and plan.count("strategy=broadcast") == 2
