@@ -22,6 +22,9 @@ from arcmirror.llm.storage import stored
 from arcmirror.sources.tables import read_table
 
 NONE = np.uint64(2**64 - 1)
+#: Windows are compared in this many parts, one after another, which bounds the
+#: shuffle files that exist at a time.
+PARTS = 2
 
 
 def _marks(words: Words, hits: pa.Array) -> np.ndarray:
@@ -72,6 +75,16 @@ def without_hits(batches, window: int) -> Iterator[pa.RecordBatch]:
             "n_words": np.diff(words.first).astype(np.int64), "n_removed": np.diff(removed).astype(np.int64)})
 
 
+def repeated_positions(found: DataFrame, part: int) -> DataFrame:
+    """The positions in each row of the windows in ``found`` that occur more than
+    once, for one part of all hashes."""
+    own = found.where(F.pmod("check", F.lit(PARTS)) == part)
+    # Stored, so that both sides of the join are plain shuffles and a
+    # passage with a large share of all rows can be split over tasks.
+    repeated = stored(own.groupBy("hash", "check").count().where("count > 1").drop("count"), "passage-repeats")
+    return stored(own.join(repeated, ["hash", "check"]).groupBy("row").agg(F.collect_set("pos").alias("hits")), "passage-hits")
+
+
 def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     """``doc_id``, ``text`` (the kept words joined by one space), ``n_words`` and
     ``n_removed`` of each row.
@@ -90,11 +103,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
         found = stored(texts.mapInArrow(
             lambda batches, length=length, before=before: chosen_windows(batches, window, length, before),
             "hash long, check long, row long, pos int"), "passage-windows")
-        # Stored, so that both sides of the join are plain shuffles and a
-        # passage with a large share of all rows can be split over tasks.
-        repeated = stored(found.groupBy("hash", "check").count().where("count > 1").drop("count"), "passage-repeats")
-        hits = stored(found.join(repeated, ["hash", "check"]).groupBy("row").agg(F.collect_set("pos").alias("hits")),
-                      "passage-hits")
+        hits = repeated_positions(found, 0)
+        for part in range(1, PARTS):
+            hits = hits.unionByName(repeated_positions(found, part))
+        hits = hits.groupBy("row").agg(F.flatten(F.collect_list("hits")).alias("hits"))
         before = length
     return documents.join(hits, "row", "left").mapInArrow(
         lambda batches: without_hits(batches, window), "doc_id long, text string, n_words long, n_removed long")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from arcmirror.llm.passages import remove_repeated_passages
+from arcmirror.llm.passages import PARTS, remove_repeated_passages, repeated_positions
 
 SCHEMA = "doc_id long, text string, row string, hits int"
 
@@ -40,3 +40,11 @@ def test_same_as_brute_force(spark, window):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_are_compared_in_parts(spark):
+    found = spark.range(400).selectExpr("id % 100 as hash", "id % 100 - 50 as check", "id div 100 as row", "cast(id % 100 as int) as pos")
+    found = found.unionByName(spark.range(1000, 1100).selectExpr("id as hash", "id as check", "9L as row", "cast(id as int) as pos"))
+    parts = [{(r.row, pos) for r in repeated_positions(found, part).collect() for pos in r.hits} for part in range(PARTS)]
+    assert set().union(*parts) == {(row, pos) for row in range(4) for pos in range(100)}
+    assert sum(map(len, parts)) == 400 and max(map(len, parts)) < 300
