@@ -68,7 +68,7 @@ def count_pairs(batches, part: int) -> Iterator[pa.RecordBatch]:
 
 def document_pairs(batches, part: int) -> Iterator[pa.RecordBatch]:
     """Each text's distinct pairs.  A text of the training part has only known
-    pairs, so it leaves out the columns that unknown ones need."""
+    pairs, so it leaves out the context, which unknown ones need."""
     for batch in slices(batches):
         rows, before, tokens = token_pairs(batch.column("text"))
         own = mix(before) % np.uint64(PARTS) == part
@@ -76,18 +76,17 @@ def document_pairs(batches, part: int) -> Iterator[pa.RecordBatch]:
         known = ~batch.column("held_out").to_numpy(zero_copy_only=False)[rows]
         yield pa.record_batch({
             "row": batch.column("row").take(pa.array(rows)), "pair": pair_hash(before, tokens),
-            "context": pa.array(before.view(np.int64), mask=known), "token": pa.array(tokens.view(np.int64), mask=known),
-            "n": counts.astype(np.int32)})
+            "context": pa.array(before.view(np.int64), mask=known), "n": counts.astype(np.int32)})
 
 
 def pair_hash(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + mix(tokens, 9)).view(np.int64)
+    """One number for a pair, which gives the token back when the context is known."""
+    return ((before << np.uint64(1) | before >> np.uint64(63)) ^ tokens).view(np.int64)
 
 
-def with_pair(batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        before, tokens = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "token"))
-        yield batch.append_column("pair", pa.array(pair_hash(before, tokens)))
+def crossed(context: str, other: str) -> Column:
+    """``pair_hash`` of a context and a token, or the token of a context and a pair."""
+    return F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col(other))
 
 
 def good_turing(of_counts: dict[int, int]) -> dict[int, float]:
@@ -151,10 +150,8 @@ class KatzModel:
 
     def known_pairs(self, part: int) -> DataFrame:
         """``pair``, its log10 probability ``p`` and its token's count."""
-        schema = "context long, token long, n long, token_n long, total double, pair long"
-        return (self.pairs[part].join(self.contexts(part), "context").select("context", "token", "n", "token_n", "total")
-                .mapInArrow(with_pair, schema)
-                .select("pair", F.log10(discounted(F.col("n"), self.factors) / F.col("total")).alias("p"), "token_n"))
+        return self.pairs[part].join(self.contexts(part).select("context", "total"), "context").select(
+            crossed("context", "token").alias("pair"), F.log10(discounted(F.col("n"), self.factors) / F.col("total")).alias("p"), "token_n")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Sums over the tokens of each ``row`` of ``documents`` (``row``, ``text``
@@ -163,10 +160,10 @@ class KatzModel:
         sums = []
         for part in range(PARTS):
             pairs = documents.mapInArrow(lambda b, part=part: document_pairs(b, part),
-                                         "row long, pair long, context long, token long, n int")
+                                         "row long, pair long, context long, n int")
             looked_up = stored(pairs.join(self.known_pairs(part), "pair", "left")
                                .groupBy("row", F.when(F.col("p").isNull(), F.col("context")).alias("context"),
-                                        F.when(F.col("p").isNull(), F.col("token")).alias("token"))
+                                        F.when(F.col("p").isNull(), crossed("context", "pair")).alias("token"))
                                .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("p")).alias("p"),
                                     F.sum(F.col("n") * base).alias("base")), "known-pairs")
             done = looked_up.where("token is null").select("row", "n", F.col("n").alias("known"), "base", "p")

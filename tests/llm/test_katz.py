@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from arcmirror.llm.katz import good_turing, score_texts
+from arcmirror.llm.katz import KatzModel, good_turing, score_texts
 
 
 class Plain:
@@ -69,3 +69,8 @@ def test_empty_and_unseen(spark):
     assert score_texts(empty, F.lit(False)).count() == 0
     only_held = score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).first()
     assert (only_held.n_known, only_held.train_tokens, only_held.score) == (0, 0, 0.0)
+
+
+def test_known_pairs_stay_in_the_jvm(spark):
+    model = KatzModel(spark.createDataFrame([("a b a",), ("b a",)], "text string"))
+    assert "MapInArrow" not in model.known_pairs(0)._jdf.queryExecution().optimizedPlan().toString()
