@@ -57,8 +57,14 @@ TASK_INPUT = ["root_id", "dir_pos", "file_pos", "file_url", "rel_path", "destina
 TRANSFER_BATCH_ROWS = 256
 
 #: Requests that a transfer partition gets before the work is cut finer than the
-#: cluster's cores.  Each partition ends by waiting out its last retry pauses.
-PARTITION_REQUESTS = 1000
+#: cluster's cores.  Each partition ends by waiting out its last retry pauses, some
+#: seconds in which its core is idle; fewer requests than this take less time.
+PARTITION_REQUESTS = 20_000
+
+
+def partition_count(requests: int, cores: int, most: int) -> int:
+    """Partitions for a number of requests: one for each core, more for large runs."""
+    return min(most, max(cores, requests // PARTITION_REQUESTS))
 
 
 def _now() -> datetime:
@@ -233,7 +239,7 @@ def run_transfers(tasks: DataFrame, opener, storage, out_path: str, *, retry_del
     requests = opener.prepare(with_lanes(stored, "file_url"), "file_url")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if partitions is None and stop_after is None:
-        n = min(n, max(spark.sparkContext.defaultParallelism, stored.count() // PARTITION_REQUESTS))
+        n = partition_count(stored.count(), spark.sparkContext.defaultParallelism, n)
     ordered = requests.repartition(max(n, 1), "host", "lane") \
         .sortWithinPartitions("host", "lane", "file_url", "root_id", "dir_pos", "file_pos")
     job = partial(_transfer_partition, opener.client(), storage, float(retry_delay), stop_after, replace)

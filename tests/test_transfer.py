@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from arcmirror.operators import transfer
-from arcmirror.operators.transfer import transfer_files, transfer_with_retry
+from arcmirror.operators.transfer import partition_count, transfer_files, transfer_with_retry
 from arcmirror.plans import jobs
 from arcmirror.plans.mirror import mirror_archive
 from arcmirror.sources.openers import Answer, NoAnswer, UrlOpener, chunked
@@ -294,3 +294,9 @@ def test_few_requests_share_partitions_and_their_pauses(spark, folder):
         spark.conf.set(key, before)
     assert [(r.status, r.attempts) for r in ledger.collect()] == [("downloaded", 2)] * 100
     assert len([name for name in os.listdir(f"{folder}/ledger") if name.endswith(".parquet")]) <= spark.sparkContext.defaultParallelism
+
+
+def test_partitions_grow_slower_than_their_pauses_cost():
+    assert partition_count(100, cores=12, most=200) == 12
+    assert partition_count(280_000, cores=12, most=200) == 14
+    assert partition_count(10**9, cores=12, most=200) == 200
