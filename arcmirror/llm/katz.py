@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from arcmirror.llm.arrays import mix, slices, words_of
 from arcmirror.llm.storage import stored
+from arcmirror.operators.common import bounded_broadcast
 from arcmirror.sources.tables import read_table
 
 #: Counts above this are taken as they are.
@@ -140,18 +141,36 @@ class KatzModel:
                 found[n] = found.get(n, 0) + count
         self.factors = good_turing(found)
 
-    def contexts(self, part: int) -> DataFrame:
-        """``total`` and the backoff weight ``alpha`` of each context."""
-        sums = self.pairs[part].groupBy("context").agg(
+        self.contexts = [stored(self._contexts(table), f"contexts-{part}") for part, table in enumerate(self.pairs)]
+        extra = self.contexts[0].where("extra = 1")
+        for table in self.contexts[1:]:
+            extra = extra.unionByName(table.where("extra = 1"))
+        self.extra = bounded_broadcast(extra.select(F.col("context").alias("token"), "extra"))
+
+    def _contexts(self, pairs: DataFrame) -> DataFrame:
+        """``total`` and the backoff weight ``alpha`` of each context, and ``extra``:
+        1 if it counts one more occurrence, else 0."""
+        sums = pairs.groupBy("context").agg(
             F.sum("n").alias("n"), F.sum(discounted(F.col("n"), self.factors)).alias("kept"), F.sum(self.single(F.col("token_n"))).alias("lower"))
-        total = F.when(F.col("kept") < F.col("n") - 1e-9, F.col("n")).otherwise(F.col("n") + 1).cast("double")
+        extra = F.when(F.col("kept") < F.col("n") - 1e-9, 0).otherwise(1)
+        total = (F.col("n") + extra).cast("double")
         left = F.greatest(1 - F.col("lower"), F.lit(self.unknown))
-        return sums.select("context", total.alias("total"), ((total - F.col("kept")) / total / left).alias("alpha"))
+        return sums.select("context", total.alias("total"), ((total - F.col("kept")) / total / left).alias("alpha"), extra.alias("extra"))
+
+    def with_own_total(self, tokens: DataFrame) -> DataFrame:
+        """Adds ``own``: log10 of the total that each ``token`` has as a context.
+
+        Every token of a text, the end token included, is the context of one token.
+        So the totals that the probabilities of a text are divided by are those of
+        its own tokens, and ``token_n`` gives them without a look at the context."""
+        total = F.col("token_n") + F.coalesce("extra", F.lit(0))
+        return tokens.join(self.extra, "token", "left").withColumn("own", F.coalesce(F.log10(total), F.lit(0.0))).drop("extra")
 
     def known_pairs(self, part: int) -> DataFrame:
-        """``pair``, its log10 probability ``p`` and its token's count."""
-        return self.pairs[part].join(self.contexts(part).select("context", "total"), "context").select(
-            crossed("context", "token").alias("pair"), F.log10(discounted(F.col("n"), self.factors) / F.col("total")).alias("p"), "token_n")
+        """``pair``, its token's count, and ``p``: log10 of its discounted count, less
+        the token's own total."""
+        return self.with_own_total(self.pairs[part]).select(
+            crossed("context", "token").alias("pair"), (F.log10(discounted(F.col("n"), self.factors)) - F.col("own")).alias("p"), "token_n")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Sums over the tokens of each ``row`` of ``documents`` (``row``, ``text``
@@ -167,12 +186,12 @@ class KatzModel:
                                .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("p")).alias("p"),
                                     F.sum(F.col("n") * base).alias("base")), "known-pairs")
             done = looked_up.where("token is null").select("row", "n", F.col("n").alias("known"), "base", "p")
-            lower = F.coalesce(self.single(F.col("token_n")), F.lit(self.unknown)) * F.coalesce("alpha", F.lit(1.0))
+            lower = F.coalesce(self.single(F.col("token_n")), F.lit(self.unknown)) * F.coalesce(F.col("alpha") * F.col("total"), F.lit(1.0))
             backed_off = (looked_up.where("token is not null").select("row", "context", "token", "n")
-                          .join(self.tokens.withColumnRenamed("n", "token_n"), "token", "left")
-                          .join(self.contexts(part), "context", "left")
+                          .join(self.with_own_total(self.tokens.withColumnRenamed("n", "token_n")), "token", "left")
+                          .join(self.contexts[part], "context", "left")
                           .select("row", "n", F.when(F.col("token_n") > 0, F.col("n")).otherwise(0).alias("known"),
-                                  (F.col("n") * base).alias("base"), (F.col("n") * F.log10(lower)).alias("p")))
+                                  (F.col("n") * base).alias("base"), (F.col("n") * (F.log10(lower) - F.coalesce("own", F.lit(0.0)))).alias("p")))
             sums.append(stored(done.unionByName(backed_off).groupBy("row").agg(
                 *[F.sum(c).alias(c) for c in ("n", "known", "base", "p")]), "text-scores"))
         every = sums[0]

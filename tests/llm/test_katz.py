@@ -74,3 +74,15 @@ def test_empty_and_unseen(spark):
 def test_known_pairs_stay_in_the_jvm(spark):
     model = KatzModel(spark.createDataFrame([("a b a",), ("b a",)], "text string"))
     assert "MapInArrow" not in model.known_pairs(0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in model.known_pairs(0)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_contexts_that_free_nothing(spark):
+    # "san" is followed by "jose" only, and too often for a discount.
+    texts = ["san jose"] * 9 + [f"w{k} w{k % 7} san jose w{k % 3}" for k in range(40)]
+    rows = [*enumerate(texts), (100, "san w1 jose unheard san jose"), (101, "jose san")]
+    model = Plain(texts)
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()
+    for r in got:
+        s = dict(rows)[r.doc_id].split() + ["</s>"]
+        assert math.isclose(r.score, sum(math.log10(model.p(u, w)) for u, w in zip(["</s>"] + s, s)), rel_tol=1e-9)
