@@ -19,10 +19,27 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INT = 0x9E3779B97F4A7C15
+_INVERSE_INT = pow(_BASE_INT, -1, 2**64)
+#: Powers of the base are kept for so many positions; those of whole blocks follow from them.
+_BLOCK = 4096
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, ... modulo 2**64."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def _block_powers(base: int, count: int) -> np.ndarray:
+    return _powers(pow(base, _BLOCK, 2**64), count)
+
+
+_POWERS, _INVERSES = _powers(_BASE_INT, _BLOCK), _powers(_INVERSE_INT, _BLOCK)
+
+
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     """A bijective 64-bit scramble (the finalizer of splitmix64)."""
     x = x + np.uint64(0x9E3779B97F4A7C15 * (salt + 1) % 2**64)
@@ -55,15 +72,22 @@ def slices(batches, column: str = "text", max_bytes: int = 2_000_000) -> Iterato
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``data[start:end]`` for each of the ascending spans."""
+    """A 64-bit hash of ``data[start:end]`` for each of the ascending spans.
+
+    A hash is a polynomial of the span's bytes.  It is the difference of two running
+    sums over the data, shifted to the start by the inverse power of the base."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    inner = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _BASE))
-    values = _BYTE[data[inner + np.repeat(starts, lengths)]] * powers[inner]
-    return mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64))
+    low, high = int(starts[0]), int(ends.max())
+    sums = np.zeros(((high - low) // _BLOCK + 1, _BLOCK), np.uint64)
+    flat = sums.reshape(-1)
+    np.take(_BYTE, data[low:high], out=flat[1:high - low + 1], mode="clip")
+    sums *= _POWERS
+    sums *= _block_powers(_BASE_INT, len(sums))[:, None]
+    np.cumsum(flat, out=flat)
+    at = starts - low
+    back = _INVERSES[at % _BLOCK] * _block_powers(_INVERSE_INT, len(sums))[at // _BLOCK]
+    return mix((flat[ends - low] - flat[at]) * back + (ends - starts).astype(np.uint64))
 
 
 @dataclass

@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 
 from arcmirror import session
 
-#: Removes a query's shuffle files when it ends, so a job's disk use is its
-#: largest step instead of the sum of all.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTINGS = {
+    # Removes a query's shuffle files when it ends, so a job's disk use is its
+    # largest step instead of the sum of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Long texts would otherwise reach Python in batches of any size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back:
     later steps survive lost executors without computing it again."""
     spark = df.sparkSession
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+    before = {key: spark.conf.get(key) for key in SETTINGS}
     try:
+        for key, value in SETTINGS.items():
+            spark.conf.set(key, value)
         return session.stored(df, spark, label)
     finally:
-        spark.conf.set(CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
