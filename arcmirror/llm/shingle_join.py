@@ -202,7 +202,8 @@ def join_block(table: pa.Table, percent: int) -> pa.Table:
     ids, firsts = np.unique(table["set_id"].to_numpy(), return_index=True)
     part = table["part"].to_numpy()[firsts]
     lists = table["grams"].combine_chunks().take(pa.array(firsts))
-    _, dense = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    grams = lists.flatten().to_numpy()
+    dense = np.searchsorted(np.unique(grams), grams).astype(np.int32)
     sets = np.split(dense, np.asarray(lists.offsets)[1:-1])
     stored_sets = np.flatnonzero(part == part.max())
     probes = np.flatnonzero(part == part.min())
@@ -226,6 +227,24 @@ def join_block(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def places_of(members: DataFrame) -> DataFrame:
+    """The blocks, and the part of each, in which a set is compared.
+
+    ``members`` has ``row``, ``set_id``, ``n`` (size of the set) and ``root`` (what
+    only sets that may be similar share)."""
+    sizes = members.groupBy("root").agg(F.sum("n").alias("tokens"))
+    # Small blocks share a task's memory and are dealt by hash, so their bins are
+    # far smaller than the largest tree.
+    bins = 1 + 8 * (members.agg(F.sum("n")).first()[0] or 0) // TREE_TOKENS
+    parts = F.ceil(F.col("tokens") / TREE_TOKENS)
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts").cast("int") - 1), lambda k: F.struct(
+        F.xxhash64("root", F.least(k, own), F.greatest(k, own)).alias("block"), own.alias("part")))
+    alone = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(bins)).alias("block"), F.lit(0).alias("part")))
+    return members.join(sizes.withColumn("parts", parts), "root").select(
+        "row", "set_id", F.when(F.col("parts") > 1, pairs).otherwise(alone).alias("places"))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` (size of the set of ``words``-word n-grams) and
     ``component_id`` (the smallest ``doc_id`` reachable over similar pairs).
@@ -255,15 +274,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, percent: int = 9
     members = (sets.groupBy("set_id").agg(F.min("row").alias("row"), F.min("n").alias("n"))
                .join(blocks.withColumnRenamed("node", "set_id"), "set_id"))
     members = stored(members, "shingle-members")
-    sizes = members.groupBy("root").agg(F.sum("n").alias("tokens"))
-    bins = 1 + (members.agg(F.sum("n")).first()[0] or 0) // TREE_TOKENS
-    parts = F.ceil(F.col("tokens") / TREE_TOKENS)
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts").cast("int") - 1), lambda k: F.struct(
-        F.xxhash64("root", F.least(k, own), F.greatest(k, own)).alias("block"), own.alias("part")))
-    alone = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(bins)).alias("block"), F.lit(0).alias("part")))
-    placed = members.join(sizes.withColumn("parts", parts), "root").select(
-        "row", "set_id", F.when(F.col("parts") > 1, pairs).otherwise(alone).alias("places"))
+    placed = places_of(members)
     # Texts without a partner needn't be moved.
     among = bitmap_of(members.select(F.shiftrightunsigned("row", 64 - BITS).alias("bit")))
     links = (documents.select("row", "text").mapInArrow(lambda b: texts_in_blocks(b, among), "row long, text string").join(placed, "row")

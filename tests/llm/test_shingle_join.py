@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -78,5 +79,15 @@ def test_runs_are_shared_at_every_size():
                 assert fits, (percent, union)
 
 
+def test_small_blocks_stay_small_together(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TREE_TOKENS", 10_000)
+    members = spark.range(4000).selectExpr("id as row", "id as set_id", "10L as n", "id div 2 as root")
+    placed = shingle_join.places_of(members).selectExpr("set_id", "inline(places)").collect()
+    blocks = Counter(r.block for r in placed)
+    assert len(placed) == 4000
+    assert 10 * max(blocks.values()) <= 5_000
+    assert all(a.block == b.block for a, b in zip(*[iter(sorted(placed))] * 2, strict=True))
+
+
 def test_empty_table(spark):
     assert shingle_join.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
