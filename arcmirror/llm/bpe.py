@@ -37,6 +37,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Longer pieces are first cut where no token of the vocabulary holds both
 #: neighbouring bytes: no merge crosses such a place.
 SHORT_BYTES = 64
+#: Bytes that merge in one query.  Its table keeps the tokens of every round, so
+#: this bounds the memory of a task.
+MERGE_BYTES = 100_000
 
 #: One round: ``best`` finds each piece's leftmost pair of minimum rank, and
 #: ``cut`` what follows that pair.  A row knows its right neighbour
@@ -176,8 +179,10 @@ class Merger:
                     parts.append(part)
             bounds.append(len(parts))
         tokens, sizes = [np.array([self.ranks[parts[k]] for k in whole], np.int32)], [np.ones(len(whole), np.int64)]
-        for k in range(0, len(short), 50_000):
-            merged, counts = self.merge([parts[k] for k in short[k:k + 50_000]])
+        groups = np.cumsum([len(parts[k]) for k in short]) // MERGE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(short)] if short else []
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            merged, counts = self.merge([parts[k] for k in short[start:end]])
             tokens.append(merged)
             sizes.append(counts)
         for k in long:
@@ -240,7 +245,7 @@ def open_merger(rank_lines: bytes) -> Merger:
 
 def encode_batches(batches, rank_lines: bytes, key: str) -> Iterator[pa.RecordBatch]:
     merger = open_merger(rank_lines)
-    for batch in slices(batches, max_bytes=24_000_000):
+    for batch in slices(batches, max_bytes=4_000_000):
         data, offsets = text_buffer(batch.column("text"))
         starts, ends = _segments(data, offsets)
         step = 250_000

@@ -9,7 +9,7 @@ import string
 import pytest
 import tiktoken
 
-from arcmirror.llm.bpe import PATTERN, encode_documents, read_ranks, token_digests
+from arcmirror.llm.bpe import PATTERN, Merger, encode_documents, read_ranks, token_digests
 
 RANK_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -44,6 +44,18 @@ def test_long_pieces(spark, encoding):
         assert bytes(row.decoded) == texts[row.doc_id].encode()
 
 
+def test_a_merge_holds_few_bytes(encoding, monkeypatch):
+    """Many pieces of some length, made up for the test, merge a part at a time."""
+    rng = random.Random(8)
+    pieces = ["".join(rng.choices(string.ascii_lowercase, k=60)) for _ in range(5000)]
+    merger, sizes = Merger(read_ranks(RANK_FILE)), []
+    merge = merger.merge
+    monkeypatch.setattr(merger, "merge", lambda parts: sizes.append(sum(map(len, parts))) or merge(parts))
+    assert merger.encode(pieces).to_pylist() == [encoding.encode_ordinary(piece) for piece in pieces]
+    assert sum(sizes) == 300_000
+    assert max(sizes) <= 110_000
+
+
 def test_a_million_letters(spark):
     text = "".join(random.Random(6).choices(string.ascii_lowercase, k=1_000_000))
     row = encode_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANK_FILE).first()
