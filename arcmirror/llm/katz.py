@@ -43,9 +43,12 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(counts)), counts + 1), before, tokens
 
 
-def _grouped(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of the columns, with their number."""
-    order = np.lexsort(columns[::-1])
+def _grouped(key: np.ndarray, *columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of the columns, with their number, by one sort of ``key``.
+
+    Equal rows have equal keys.  Should others share a key, a row may come in
+    several parts, whose numbers add up."""
+    order = np.argsort(key)
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
@@ -63,7 +66,9 @@ def count_pairs(batches, part: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=8_000_000):
         _, before, tokens = token_pairs(batch.column("text"))
         own = mix(before) % np.uint64(PARTS) == part
-        (before, tokens), counts = _grouped(before[own], tokens[own])
+        before, tokens = before[own], tokens[own]
+        low = np.uint64(32)
+        (before, tokens), counts = _grouped(before >> low << low | tokens >> low, before, tokens)
         yield pa.record_batch({"context": before.view(np.int64), "token": tokens.view(np.int64), "n": counts})
 
 
@@ -73,7 +78,9 @@ def document_pairs(batches, part: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows, before, tokens = token_pairs(batch.column("text"))
         own = mix(before) % np.uint64(PARTS) == part
-        (rows, before, tokens), counts = _grouped(rows[own], before[own], tokens[own])
+        rows, before, tokens = rows[own], before[own], tokens[own]
+        key = rows.astype(np.uint64) << np.uint64(40) | pair_hash(before, tokens).view(np.uint64) >> np.uint64(24)
+        (rows, before, tokens), counts = _grouped(key, rows, before, tokens)
         known = ~batch.column("held_out").to_numpy(zero_copy_only=False)[rows]
         yield pa.record_batch({
             "row": batch.column("row").take(pa.array(rows)), "pair": pair_hash(before, tokens),
@@ -172,6 +179,11 @@ class KatzModel:
         return self.with_own_total(self.pairs[part]).select(
             crossed("context", "token").alias("pair"), (F.log10(discounted(F.col("n"), self.factors)) - F.col("own")).alias("p"), "token_n")
 
+    def look_up(self, pairs: DataFrame, part: int) -> DataFrame:
+        """``pairs`` of texts with what is known of them.  Each partition of known pairs
+        becomes a hash table, so the far more numerous pairs of texts aren't sorted."""
+        return pairs.join(self.known_pairs(part).hint("shuffle_hash"), "pair", "left")
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Sums over the tokens of each ``row`` of ``documents`` (``row``, ``text``
         and ``held_out``, false only for texts of the training corpus)."""
@@ -180,7 +192,7 @@ class KatzModel:
         for part in range(PARTS):
             pairs = documents.mapInArrow(lambda b, part=part: document_pairs(b, part),
                                          "row long, pair long, context long, n int")
-            looked_up = stored(pairs.join(self.known_pairs(part), "pair", "left")
+            looked_up = stored(self.look_up(pairs, part)
                                .groupBy("row", F.when(F.col("p").isNull(), F.col("context")).alias("context"),
                                         F.when(F.col("p").isNull(), crossed("context", "pair")).alias("token"))
                                .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("p")).alias("p"),

@@ -77,6 +77,14 @@ def test_known_pairs_stay_in_the_jvm(spark):
     assert "Aggregate" not in model.known_pairs(0)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_pairs_of_texts_are_not_sorted(spark):
+    model = KatzModel(spark.createDataFrame([("a b a",), ("b a",)], "text string"))
+    pairs = spark.createDataFrame([(1, 2, 3, 1)], "row long, pair long, context long, n int")
+    plan = model.look_up(pairs, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert "Sort " not in plan
+
+
 def test_contexts_that_free_nothing(spark):
     # "san" is followed by "jose" only, and too often for a discount.
     texts = ["san jose"] * 9 + [f"w{k} w{k % 7} san jose w{k % 3}" for k in range(40)]
